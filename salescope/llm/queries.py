@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.llm.mixing import mix_sources
 from salescope.llm.packing import pack_documents
 from salescope.llm.token_counts import count_tokens
+from salescope.llm.toxicity import fit_toxicity, with_toxicity
 from salescope.llm.token_files import read_token_index, write_token_files
 from salescope.session import work_dir
 from salescope.sources.tables import read_table
@@ -16,6 +18,8 @@ from salescope.sources.tables import read_table
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 1
+#: Documents with at least this score count as toxic.
+TOXIC_FROM = 0.3
 
 
 def tokenizer_path(name: str) -> str:
@@ -43,3 +47,12 @@ def document_token_index(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "token-files")
     write_token_files(read_table(spark, root, "documents"), path, tokenizer_path(WORD_VOCABULARY), END_ID)
     return read_token_index(spark, path).withColumnRenamed("key", "doc_id")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document by a model that never saw a quarter of the labels, which is marked as held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    model = fit_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = with_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
