@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.jaccard_join import jaccard_groups
 from salescope.llm.mixing import mix_sources
 from salescope.llm.packing import pack_documents
 from salescope.llm.token_counts import count_tokens
-from salescope.llm.toxicity import fit_toxicity, with_toxicity
 from salescope.llm.token_files import read_token_index, write_token_files
+from salescope.llm.toxicity import fit_toxicity, with_toxicity
 from salescope.session import work_dir
 from salescope.sources.tables import read_table
 
@@ -56,3 +57,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = fit_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
     scored = with_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document among those that share at least 0.8 of their five-word shingles, and its links."""
+    return jaccard_groups(read_table(spark, root, "documents"))

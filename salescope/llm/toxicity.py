@@ -31,6 +31,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.shingles import shingle_sets
+
 #: Labelled documents of each class that a model is fitted on, and their longest text in characters.
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_CHARS = 20_000
@@ -104,6 +106,18 @@ def _dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     return _typical(a, sizes[0], b, sizes[1]) + PASSAGE, _typical(b, sizes[1], a, sizes[0]) + PASSAGE
 
 
+def without_copies(texts: list[str]) -> list[str]:
+    """The texts without near copies of earlier ones, which would make any of their words look typical."""
+    seen: set[int] = set()
+    kept = []
+    for text, shingles in zip(texts, shingle_sets(texts), strict=True):
+        marks = set(shingles[shingles % 8 == 0].tolist())
+        if 3 * len(marks & seen) <= len(marks):
+            kept.append(text)
+        seen |= marks
+    return kept
+
+
 def evidence(gains: list[int], threshold: int) -> tuple[float, float]:
     """How many windows tell, damped for long texts, and their share."""
     telling = [g for g in gains if g >= threshold]
@@ -127,6 +141,7 @@ def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit(toxic: list[str], ordinary: list[str], base_rate: float | None = None) -> ToxicityModel:
     """A model from texts of both classes; without texts of one of them every score is the base rate."""
     rate = base_rate if base_rate is not None else len(toxic) / max(len(toxic) + len(ordinary), 1)
+    toxic, ordinary = without_copies(toxic), without_copies(ordinary)
     if len(toxic) < 2 or len(ordinary) < 2:
         return ToxicityModel(b"", b"", 1, (math.log((rate + 1e-3) / (1 - rate + 1e-3)), 0.0, 0.0))
     halves = [(toxic[k::2], ordinary[k::2]) for k in (0, 1)]
