@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.cover_tree import near_vectors
 from salescope.llm.jaccard_join import jaccard_groups
 from salescope.llm.mixing import mix_sources
 from salescope.llm.packing import pack_documents
+from salescope.llm.pivot_search import quantised, top_inner_products
 from salescope.llm.token_counts import count_tokens
 from salescope.llm.token_files import read_token_index, write_token_files
 from salescope.llm.toxicity import fit_toxicity, with_toxicity
@@ -62,3 +64,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of every document among those that share at least 0.8 of their five-word shingles, and its links."""
     return jaccard_groups(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector id, the 20 vectors with the highest inner products in 64ths."""
+    vectors = quantised(read_table(spark, root, "embeddings"))
+    return top_inner_products(vectors, vectors.where("id % 20 = 0"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links by a cosine of at least 0.95, and the smallest id of its group."""
+    return near_vectors(read_table(spark, root, "embeddings"))
