@@ -29,14 +29,14 @@ def numbered(df: DataFrame, order: Sequence[Column], job: str, name: str) -> Dat
     """
     row_bits = F.lit((1 << 33) - 1)
     placed = df.orderBy(*order).withColumns(
-        {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND(row_bits)}
+        {"_sorted_part": F.spark_partition_id(), "_sorted_row": F.monotonically_increasing_id().bitwiseAND(row_bits)}
     )
     placed = stored(placed, job)
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    parts = parts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    before = Window.orderBy("_sorted_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_sorted_part").agg(F.count(F.lit(1)).alias("_sorted_rows"))
+    parts = parts.select("_sorted_part", F.coalesce(F.sum("_sorted_rows").over(before), F.lit(0)).alias("_sorted_before"))
     return (
-        placed.join(F.broadcast(parts), "_part")
-        .withColumn(name, F.col("_before") + F.col("_place"))
-        .drop("_part", "_place", "_before")
+        placed.join(F.broadcast(parts), "_sorted_part")
+        .withColumn(name, F.col("_sorted_before") + F.col("_sorted_row"))
+        .drop("_sorted_part", "_sorted_row", "_sorted_before")
     )

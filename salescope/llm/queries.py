@@ -12,6 +12,7 @@ from salescope.llm.jaccard_join import jaccard_groups
 from salescope.llm.mixing import mix_sources
 from salescope.llm.packing import pack_documents
 from salescope.llm.pivot_search import quantised, top_inner_products
+from salescope.llm.sharding import shard_documents
 from salescope.llm.token_counts import count_tokens
 from salescope.llm.token_files import read_token_index, write_token_files
 from salescope.llm.toxicity import fit_toxicity, with_toxicity
@@ -75,3 +76,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's links by a cosine of at least 0.95, and the smallest id of its group."""
     return near_vectors(read_table(spark, root, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 24 shards whose counts differ by one at most, equal texts together."""
+    shards = shard_documents(read_table(spark, root, "documents"))
+    return shards.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
