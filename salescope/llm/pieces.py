@@ -60,9 +60,9 @@ class Splitter:
 
     def pre_tokens(self, piece: str) -> list[str]:
         word = piece[1:] if piece[0] == " " else piece
-        if word.isalpha() and "Σ" not in word:  # its lower case depends on the place in some libraries
-            if self.folds:
-                word = normalize("NFC", word).lower()
+        if self.folds and "Σ" not in word:  # its lower case depends on the place in some libraries
+            word = normalize("NFC", word).lower()
+        if word.isalpha() and "Σ" not in word:
             lead = "Ġ" if piece[0] == " " else ""
             return [lead + (word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS))]
         if self.folds:

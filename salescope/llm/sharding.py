@@ -5,7 +5,7 @@ hash gives; then, round by round, linked documents move to the shard where most
 of their neighbours are. Moves between two shards are limited by a quota: as
 many may go one way as come the other way, plus the room that is left. A group
 is held as its number of documents in each shard, at most one row for each shard
-however many copies there are, and only groups of two and more take part.
+however many copies there are. Groups larger than a shard stay evenly spread.
 
 At the end the documents are numbered shard by shard and group by group, and the
 numbers are cut into runs of equal length. So the shards' document counts differ
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salescope.llm.common import numbered, stored
 
-ROUNDS = 5
+ROUNDS = 6
 #: Part of a shard's fair size by which it may exceed it while documents move. The final cut takes it away.
 SLACK = 0.25
 
@@ -95,16 +95,17 @@ def shard_documents(docs: DataFrame, shards: int = 24, text: str = "text", key:
     ).groupBy("group", "shard").agg(F.sum("n").alias("n"), F.first("_n").alias("_n"))
     first = stored(first, "first-shards")
     sizes = {r["shard"]: r["n"] for r in first.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    linked = propagate(first.where("_n > 1").select("group", "shard", "n"), sizes, shards)
+    total = max(sum(sizes.values()), 1)
+    moving = F.col("_n").between(2, total / shards)
+    linked = propagate(first.where(moving).select("group", "shard", "n"), sizes, shards)
     ends = F.sum("n").over(Window.partitionBy("group").orderBy("shard"))  # at most one row for each shard
-    runs = first.where("_n = 1").select("group", "shard", "n").union(linked).withColumn("_end", ends)
+    runs = first.where(~moving).select("group", "shard", "n").union(linked).withColumn("_end", ends)
     by_group = runs.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("_end", "shard"))).alias("_runs"))
     labelled = placed.join(counts.select("group", "_first"), "group").join(by_group, "group").withColumn(
         "_label", F.filter("_runs", lambda r: r["_end"] > F.col("_at") - F.col("_first"))[0]["shard"]
     )
     labelled = labelled.select("_key", "size", "text_crc32", "group", "_label", F.col("_at").alias("_order"))
     final = numbered(labelled, [F.col("_label"), F.col("group"), F.col("_order")], "shards", "_place")
-    total = max(placed.count(), 1)
     return final.withColumn("_shard", F.expr(f"_place * {shards} div {total}")).select(
         F.col("_key").alias(key), "size", "text_crc32", F.col("_shard").cast("int").alias("shard"),
         F.expr(f"_place - (_shard * {total} + {shards - 1}) div {shards}").alias("slot"),

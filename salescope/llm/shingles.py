@@ -50,9 +50,10 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
         return [np.empty(0, np.uint32) for _ in texts]
     ends = np.flatnonzero(~blank[:-1] & blank[1:]) + 1
     words = _word_hashes(data[starts[0] :], starts - starts[0], ends - starts[0])
-    shingles = np.zeros(max(len(words) - WORDS + 1, 0), np.uint64)
+    count = max(len(words) - WORDS + 1, 0)
+    shingles = np.zeros(count, np.uint64)
     for k in range(WORDS):
-        shingles = shingles * _ODD + words[k : len(words) - WORDS + 1 + k]
+        shingles = shingles * _ODD + words[k : k + count]
     shingles = (_mixed(shingles) >> np.uint64(32)).astype(np.uint32)
     borders = np.searchsorted(starts, np.cumsum([0] + [len(e) + 1 for e in encoded]) + 1)
     found = []
