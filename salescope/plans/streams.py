@@ -24,7 +24,7 @@ def _run(query) -> None:
 def sales_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "sales_bronze")
     _run(st.ingest_sales(read_stream(spark, root, "sales_records"), f"{base}/table", f"{base}/_progress"))
-    return spark.read.parquet(f"{base}/table").select(*[c for c in sales(spark, root).columns])
+    return st.read_bronze(spark, f"{base}/table")
 
 
 def sales_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +55,7 @@ def streaming_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 def streaming_question_classification(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "question_stream")
     _run(st.classify_questions_stream(read_stream(spark, root, "questions"), f"{base}/table", f"{base}/_progress"))
-    return spark.read.parquet(f"{base}/table")
+    return spark.read.parquet(f"{base}/table").drop("batch")
 
 
 def streaming_answer_checks(spark: SparkSession, root: str) -> DataFrame:

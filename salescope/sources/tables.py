@@ -7,6 +7,7 @@ Parquet scan, so callers select only what they use.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -89,11 +90,20 @@ def sales(spark: SparkSession, root: str) -> DataFrame:
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream with its declared schema.
 
-    The source directory is ``root``; only the table's own file is picked up.
-    New files matching ``<name>*.parquet`` that land in ``root`` later become
-    later micro-batches.
+    A table is one file or a folder of part files named ``<name>*.parquet``
+    below ``root``. Files that match later become later micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that a job is filling; empty as long as nothing has been written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

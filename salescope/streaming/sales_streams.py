@@ -1,48 +1,66 @@
 """Structured Streaming jobs over arriving sales rows, questions and answers.
 
 Sources are file streams with declared schemas. Progress lives in each
-query's checkpoint folder, so a stopped job resumes where it stopped. Sinks
-are either Spark's exactly-once file sink or ``foreachBatch`` writers whose
-output for batch ``b`` replaces a folder named by ``b``: replaying a batch
-after a failure rewrites the same folder and never adds rows twice.
+query's checkpoint folder, so a stopped job resumes where it stopped. What a
+batch writes lies in partitions or folders named by the batch: replaying it
+after a failure rewrites them and never adds rows twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.columns import finite, iso_date, kpi_sums, month_label
 from salescope.operators import faithfulness as fa
 from salescope.operators import questions as q
-from salescope.session import cut_lineage
-from salescope.sources.tables import SALES_COLUMNS
+from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA, read_written
 
-DEDUP_DELAY = "1 day"
 LATE_AFTER_DAYS = 30
-UPSERT_BUCKETS = 64
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write a batch's rows into partitions of its own; a replay replaces them."""
+    writer = rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch").parquet(path)
+
+
 def ingest_sales(stream: DataFrame, bronze: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each distinct sales row once to a bronze table partitioned by dataset.
 
-    Exact repeats share ``received_at``, so deduplicating on all columns with
-    a watermark on ``received_at`` keeps the state bounded to the watermark
-    delay while dropping repeats across batches.
+    However late a row comes, it is compared with the rows already written.
+    Repeats share their arrival time, so only the datasets and arrival times
+    that a batch touches are read again.
     """
-    # Watermarks need TIMESTAMP; the NTZ arrival time is cast once for event time.
-    timed = stream.withColumn("_event", F.col("received_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event", DEDUP_DELAY).dropDuplicates([*SALES_COLUMNS, "_event"]).drop("_event")
-    writer = (
-        deduped.writeStream.format("parquet").partitionBy("dataset_id")
-        .option("checkpointLocation", checkpoint).option("path", bronze).outputMode("append")
-    )
-    return _start(writer, available_now)
+    schema = _with_batch(SALES_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates().persist()
+        try:
+            first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+            written = read_written(batch.sparkSession, bronze, schema).where(F.col("batch") < batch_id)
+            if first is not None:
+                written = written.where(F.col("received_at").isNull() | F.col("received_at").between(F.lit(first), F.lit(last)))
+            same = [batch[c].eqNullSafe(written[c]) for c in SALES_COLUMNS]
+            _write_batch(batch.join(written, same, "left_anti"), bronze, batch_id, "dataset_id")
+        finally:
+            batch.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+
+def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    return read_written(spark, bronze, _with_batch(SALES_SCHEMA)).select(*SALES_COLUMNS)
 
 
 def latest_per_order(df: DataFrame) -> DataFrame:
@@ -51,39 +69,31 @@ def latest_per_order(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def merge_into_current(updates: DataFrame, current: str) -> None:
-    """Upsert rows into the current one-row-per-order table at ``current``.
+def merge_into_current(updates: DataFrame, current: str, batch_id: int = 0) -> None:
+    """Add a batch's latest version of each order to the table of versions at ``current``.
 
-    The table is partitioned by a hash bucket of ``order_id``; only buckets
-    touched by ``updates`` are read, merged and rewritten (dynamic partition
-    overwrite). An older version arriving later never wins, and merging the
-    same rows again leaves the table unchanged.
+    A batch writes only its own rows. ``read_current`` takes the latest version
+    of each order, so an older one that arrives later never wins, and merging
+    the same batch again changes nothing.
     """
-    spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(UPSERT_BUCKETS)).cast("int")
-    incoming = updates.select(*SALES_COLUMNS).withColumn("bucket", bucket)
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        existing = spark.read.parquet(current).filter(F.col("bucket").isin(touched)).select(*SALES_COLUMNS, "bucket")
-        merged = latest_per_order(existing.unionByName(incoming))
-    except Exception as exc:  # first batch: the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        merged = latest_per_order(incoming)
-    merged = cut_lineage(merged)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(current)
+    _write_batch(latest_per_order(updates.select(*SALES_COLUMNS)), current, batch_id)
 
 
 def read_current(spark: SparkSession, current: str) -> DataFrame:
-    return spark.read.parquet(current).select(*SALES_COLUMNS)
+    """One row per order: its latest version over all batches."""
+    return latest_per_order(read_written(spark, current, _with_batch(SALES_SCHEMA)).select(*SALES_COLUMNS))
+
+
+def compact_current(spark: SparkSession, current: str, compacted: str) -> None:
+    """Write the latest versions as one batch of a new table, from which later reads and merges go on."""
+    merge_into_current(read_current(spark, current), compacted, -1)
 
 
 def upsert_sales(stream: DataFrame, current: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(lambda batch, _id: merge_into_current(batch, current)).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_into_current(batch, current, batch_id)
+
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def kpi_totals_stream(stream: DataFrame, totals: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -142,12 +152,15 @@ def monthly_totals(partials: DataFrame) -> DataFrame:
 
 
 def classify_questions_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Classify each question once; repeated rows of a question are dropped across batches."""
-    timed = stream.withColumn("_event", F.col("asked_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event", DEDUP_DELAY).dropDuplicates(["question_id", "_event"]).drop("_event")
-    classified = q.classify(q.question_features(deduped)).select(*q.CLASSIFY_COLUMNS)
-    writer = classified.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out).outputMode("append")
-    return _start(writer, available_now)
+    """Classify each question once, however late it or a repeat of it arrives."""
+    known = T.StructType([T.StructField("question_id", T.LongType()), T.StructField("batch", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        done = read_written(batch.sparkSession, out, known).where(F.col("batch") < batch_id).select("question_id")
+        new = batch.dropDuplicates(["question_id"]).join(done, "question_id", "left_anti")
+        _write_batch(q.classify(q.question_features(new)).select(*q.CLASSIFY_COLUMNS), out, batch_id)
+
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def answer_checks_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
