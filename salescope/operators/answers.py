@@ -54,10 +54,14 @@ def rankings(questions: DataFrame, ranked: DataFrame) -> DataFrame:
 
 
 def trends(questions: DataFrame, trend_table: DataFrame) -> DataFrame:
+    """The trend of each question's metric; a dataset without dated rows has no periods and no trend."""
     joined = questions.join(trend_table, ["dataset_id", "metric"], "left")
+    known = F.col("classification").isNotNull()
     return joined.select(
-        "question_id", "dataset_id", "metric", "periods", "classification", "strength",
-        F.when(F.col("classification") == "insufficient_data", "insufficient_data").otherwise("answered").alias("status"),
+        "question_id", "dataset_id", "metric", F.coalesce("periods", F.lit(0)).cast("int").alias("periods"),
+        F.coalesce("classification", F.lit("insufficient_data")).alias("classification"),
+        F.coalesce("strength", F.lit("weak")).alias("strength"),
+        F.when(known & (F.col("classification") != "insufficient_data"), "answered").otherwise("insufficient_data").alias("status"),
     )
 
 

@@ -36,11 +36,10 @@ def checkable(text: Column) -> Column:
 def number_tokens(text: Column) -> Column:
     """Array of (position, token, number) for every number stated in the text."""
     matches = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(NUMBER_PATTERN), 0)
+    trimmed = F.transform(matches, lambda m: F.regexp_replace(m, r"(?U)\s+$", ""))
     return F.transform(
-        matches,
-        lambda m, i: F.struct(
-            (i + 1).cast("int").alias("position"), F.trim(m).alias("token"), parse_display(m).alias("number")
-        ),
+        trimmed,
+        lambda m, i: F.struct((i + 1).cast("int").alias("position"), m.alias("token"), parse_display(m).alias("number")),
     )
 
 
@@ -67,10 +66,16 @@ def allowed_numbers(facts: Column, evidence: Column) -> Column:
 
 
 def unsupported_tokens(tokens: Column, allowed: Column) -> Column:
-    def supported(t):
-        return F.exists(allowed, lambda a: F.abs(t["number"] - a) <= F.greatest(F.lit(0.011), F.lit(0.0006) * F.abs(a)))
+    """Tokens whose number no allowed value comes near."""
 
-    return F.filter(tokens, lambda t: ~F.coalesce(supported(t), F.lit(False)))
+    def supported(t, values):
+        return F.exists(values, lambda a: F.abs(t["number"] - a) <= F.greatest(F.lit(0.011), F.lit(0.0006) * F.abs(a)))
+
+    # The allowed values are bound to a variable, so that they are built once for each answer, not for each token.
+    answer = F.array(F.struct(tokens.alias("tokens"), allowed.alias("allowed")))
+    return F.transform(
+        answer, lambda x: F.filter(x["tokens"], lambda t: ~F.coalesce(supported(t, x["allowed"]), F.lit(False)))
+    )[0]
 
 
 def claim_flags(text: Column, currency: Column) -> tuple[Column, Column, Column]:

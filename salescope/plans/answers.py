@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import answers as ans
+from salescope.operators import changes as ch
 from salescope.operators import insights as ins
 from salescope.operators import questions as q
 from salescope.operators import sales as ops
-from salescope.session import work_dir
+from salescope.session import cut_lineage, work_dir
 from salescope.sources.tables import read_table, sales
 
 
 def _inputs(spark: SparkSession, root: str):
-    rows = sales(spark, root)
-    classified = q.classify_questions(read_table(spark, root, "questions"))
-    return rows, classified
+    """Sales rows and the classified questions, which are worked out once for all joins that follow."""
+    return sales(spark, root), cut_lineage(q.classify_questions(read_table(spark, root, "questions")))
 
 
 def answer_kpi_lookups(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +44,24 @@ def answer_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return ans.anomalies(ans.answered(classified, "anomaly", rows), ops.grouped_kpis(rows), ops.monthly_series(rows))
 
 
+def _moves(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Totals, latest changes and the relation of revenue, cost and profit, by dataset."""
+    series = ops.monthly_series(rows)
+    return ops.kpi_totals(rows), ins.latest_period_comparison(series), ins.revenue_cost_profit_relation(series)
+
+
+def answer_comparisons(spark: SparkSession, root: str) -> DataFrame:
+    """Comparison questions, answered by two totals, a metric's latest change or how revenue, cost and profit moved."""
+    rows, classified = _inputs(spark, root)
+    return ch.comparisons(ans.answered(classified, "comparison", rows), *_moves(rows))
+
+
+def answer_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Why-questions, answered by the measured changes behind them."""
+    rows, classified = _inputs(spark, root)
+    return ch.diagnostics(ans.answered(classified, "diagnostic", rows), *_moves(rows))
+
+
 def _fact(label, metric, value, dimension=None, dimension_value=None, percentage=None, period=None):
     def s(c):
         return (c if c is not None else F.lit(None)).cast("string")
@@ -65,7 +83,6 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     written as JSON below the session's checkpoint folder and read back.
     """
     rows, classified = _inputs(spark, root)
-    classified = classified.cache()
     totals = ops.kpi_totals(rows)
     groups = ops.grouped_kpis(rows)
     series = ops.monthly_series(rows)
@@ -75,20 +92,21 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     rk = ans.rankings(ans.answered(classified, "ranking", rows), ans.ranked_groups(groups))
     facts.append(rk.select("question_id", F.col("rank").alias("pos"), _fact(F.col("group_value"), F.col("metric"), F.col("value"), F.col("dimension"), F.col("group_value")).alias("fact")))
     tr = ans.trends(ans.answered(classified, "trend", rows), ins.trend_classification(series))
-    facts.append(tr.filter(F.col("status") == "answered").select("question_id", F.lit(1).alias("pos"), _fact(F.col("classification"), F.col("metric"), F.col("periods")).alias("fact")))
+    facts.append(tr.filter(F.col("status") == "answered").select("question_id", F.lit(1).alias("pos"), _fact(F.col("classification"), F.col("metric"), None).alias("fact")))
+    asked = classified.select("question_id", F.col("metric").alias("_metric"), F.col("dimension").alias("_dimension"))
     ct = ans.contributions(ans.answered(classified, "contribution", rows), groups)
-    facts.append(ct.filter(F.col("status") == "answered").select("question_id", F.lit(1).alias("pos"), _fact(F.col("group_value"), F.lit(None), F.col("value"), None, F.col("group_value"), F.col("share")).alias("fact")))
+    facts.append(ct.filter(F.col("status") == "answered").join(asked, "question_id").select("question_id", F.lit(1).alias("pos"), _fact(F.col("group_value"), F.col("_metric"), F.col("value"), F.col("_dimension"), F.col("group_value"), F.col("share")).alias("fact")))
     an = ans.anomalies(ans.answered(classified, "anomaly", rows), groups, series)
-    facts.append(an.select("question_id", F.lit(1).alias("pos"), _fact(F.col("label"), F.lit(None), F.col("value"), None, None, None, F.col("label")).alias("fact")))
-    comp = ans.answered(classified, "comparison", rows)
+    facts.append(an.join(asked, "question_id").select("question_id", F.lit(1).alias("pos"), _fact(F.col("label"), F.col("_metric"), F.col("value"), F.col("_dimension"), None, None, F.col("label")).alias("fact")))
+    moves = _moves(rows)
+    for operation, answer in (("comparison", ch.comparisons), ("diagnostic", ch.diagnostics)):
+        found = answer(ans.answered(classified, operation, rows), *moves).filter(F.col("status") == "answered")
+        facts.append(found.select("question_id", F.col("position").alias("pos"), _fact(
+            F.coalesce("relation", "metric"), F.col("metric"), F.col("value"), percentage=F.col("percentage"), period=F.col("period")
+        ).alias("fact")))
     long = ins.to_long(totals, ["dataset_id"]).select(
         F.col("dataset_id").alias("_ds"), F.col("metric").alias("_m"), F.col("value").alias("_v"), F.col("ordinal").alias("_o")
     )
-    for i, mcol in enumerate(["metric", "secondary_metric"]):
-        c = comp.join(long, (F.col("dataset_id") == F.col("_ds")) & (F.col(mcol) == F.col("_m"))).select(
-            "question_id", F.lit(i + 1).alias("pos"), _fact(F.col("_m"), F.col("_m"), F.col("_v")).alias("fact")
-        )
-        facts.append(c)
     summ = ans.answered(classified, "summary", rows).join(long, F.col("dataset_id") == F.col("_ds")).filter(F.col("_v").isNotNull())
     facts.append(summ.select("question_id", F.col("_o").alias("pos"), _fact(F.col("_m"), F.col("_m"), F.col("_v")).alias("fact")))
     all_facts = facts[0]
@@ -97,9 +115,9 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     grouped = all_facts.groupBy("question_id").agg(F.sort_array(F.collect_list(F.struct("pos", "fact"))).alias("_f"))
     docs = classified.join(grouped, "question_id", "left").select(
         "question_id", "dataset_id", "operation", "metric", "dimension",
-        F.when((F.col("status") == "answered") & F.col("_f").isNull() & (F.col("operation") != "diagnostic"), F.lit("insufficient_data")).otherwise(F.col("status")).alias("status"),
+        F.when((F.col("status") == "answered") & F.col("_f").isNull(), F.lit("insufficient_data")).otherwise(F.col("status")).alias("status"),
         F.when((F.col("status") == "answered") & F.col("_f").isNull() & (F.col("operation") == "anomaly"), F.lit("no_anomaly_signal"))
-        .when((F.col("status") == "answered") & F.col("_f").isNull() & (F.col("operation") != "diagnostic"), F.lit("insufficient_evidence"))
+        .when((F.col("status") == "answered") & F.col("_f").isNull(), F.lit("insufficient_evidence"))
         .otherwise(F.col("code")).alias("code"),
         F.coalesce(F.transform("_f", lambda x: x["fact"]), F.array().cast("array<struct<label:string,metric:string,value:double,dimension:string,dimension_value:string,percentage:double,period:string>>")).alias("facts"),
         F.when(F.col("operation") == "diagnostic", F.array(F.lit("external_cause_unknown"))).otherwise(F.array().cast("array<string>")).alias("limitations"),
