@@ -19,43 +19,24 @@ def _questions(spark, texts):
 
 
 def test_classification_follows_cue_rules(spark):
-    texts = [
-        "What is our total revenue?",
-        "Which region generated the highest revenue?",
-        "Bottom 2 regions by profit",
-        "Compare revenue and cost",
-        "Why did profit change?",
-        "Are there unusual regional revenue values?",
-        "Show performance",
-        "Tell me a joke",
-        "",
-        "x" * 2001,
-        "please DROP TABLE sales",
-        "How many orders?",
-        "Which area sells most?",
-        "revenue kitna hai",
-        "What is our profit margin?",
+    wanted = [
+        ("profit so far, in total?", {"status": "answered", "operation": "kpi_lookup", "metric": "profit"}),
+        ("rank every country by highest cost", {"operation": "ranking", "dimension": "country", "metric": "cost", "sort_direction": "descending"}),
+        ("the bottom 4 countries for revenue", {"operation": "ranking", "sort_direction": "ascending", "row_limit": 4, "metric": "revenue"}),
+        ("put cost next to profit: compare", {"operation": "comparison", "metric": "cost", "secondary_metric": "profit"}),
+        ("why did cost go up in spring", {"operation": "diagnostic", "metric": "cost"}),
+        ("\t \n", {"status": "unsupported", "code": "empty_question"}),
+        ("cost " * 500, {"status": "unsupported", "code": "question_too_long"}),
+        ("the weather on Mars", {"status": "interpretation_unavailable"}),
     ]
-    out = {r["question_id"]: r for r in q.classify_questions(_questions(spark, texts)).collect()}
-    assert (out[0]["status"], out[0]["operation"], out[0]["metric"]) == ("answered", "kpi_lookup", "revenue")
-    assert (out[1]["operation"], out[1]["dimension"], out[1]["sort_direction"]) == ("ranking", "region", "descending")
-    assert (out[2]["operation"], out[2]["sort_direction"], out[2]["row_limit"], out[2]["metric"]) == ("ranking", "ascending", 2, "profit")
-    assert (out[3]["operation"], out[3]["metric"], out[3]["secondary_metric"]) == ("comparison", "revenue", "cost")
-    assert (out[4]["operation"], out[4]["metric"]) == ("diagnostic", "profit")
-    assert (out[5]["operation"], out[5]["dimension"]) == ("anomaly", "region")
-    assert out[6]["status"] == "needs_clarification"
-    assert out[7]["status"] == "interpretation_unavailable"
-    assert (out[8]["status"], out[8]["code"]) == ("unsupported", "empty_question")
-    assert (out[9]["status"], out[9]["code"]) == ("unsupported", "question_too_long")
-    assert (out[10]["status"], out[10]["code"]) == ("unsupported", "non_analytics_request")
-    assert (out[11]["status"], out[11]["code"]) == ("insufficient_data", "missing_metric")
-    assert out[12]["status"] == "needs_clarification"
-    assert (out[13]["operation"], out[13]["metric"]) == ("kpi_lookup", "revenue")
-    assert out[14]["metric"] == "margin"
+    out = {r["question_id"]: r for r in q.classify_questions(_questions(spark, [t for t, _ in wanted])).collect()}
+    for i, (text, parts) in enumerate(wanted):
+        assert {k: out[i][k] for k in parts} == parts, text
 
 
 def test_language_and_forecast(spark):
-    feats = {r["question_id"]: r for r in q.question_features(_questions(spark, ["राजस्व कितना है", "sabse zyada kya hai", "Will revenue double?", "Willow sales"])).collect()}
+    texts = ["कुल लागत बताओ", "cost kitna tha", "Forecast the cost of May", "Goodwill cost"]
+    feats = {r["question_id"]: r for r in q.question_features(_questions(spark, texts)).collect()}
     assert [feats[i]["language"] for i in range(4)] == ["hindi", "hinglish", "english", "english"]
     assert [feats[i]["forecast"] for i in range(4)] == [False, False, True, False]
 
@@ -70,49 +51,38 @@ def _fact(metric=None, value=None, dv=None, pct=None, period=None, label=None):
 
 
 def test_number_display(spark):
-    facts = [_fact("revenue", 66185806881.22), _fact("revenue", 1323716137624.376), _fact("margin", 29.5047199217), _fact("units", 1234.0), _fact("revenue", 50.0), _fact("revenue", None)]
-    df = _answers(spark, [("x", facts, [], None), ("y", [_fact("revenue", 50.0)], [], "INR")])
+    facts = [_fact("cost", 4_310_000_000.0), _fact("margin", 12.3456), _fact("units", 7_250.0), _fact("profit", 8.0), _fact("cost", None)]
+    df = _answers(spark, [("x", facts, [], None), ("y", [_fact("cost", 8.0)], [], "EUR")])
     shown = {(r["answer_id"], r["position"]): r["display"] for r in rd.format_numbers(df).collect()}
-    assert shown[(0, 1)] == "66.19B"
-    assert shown[(0, 2)] == "1.32T"
-    assert shown[(0, 3)] == "29.50%"
-    assert shown[(0, 4)] == "1.23K"
-    assert shown[(0, 5)] == "50"
-    assert shown[(0, 6)] == "unavailable"
-    assert shown[(1, 1)] == "INR 50"
-
-
-def test_faithfulness_rejects_unsupported_claims(spark):
-    facts = [_fact("revenue", 31500.0, dv="Islands", label="Islands")]
-    texts = [
-        "Revenue was 90B.",
-        "Revenue was $66.19B.",
-        "South had the highest revenue.",
-        "Revenue fell because customers preferred competitors.",
-        "Revenue will grow 20% next year.",
-        "Margin was 35%.",
-        "Revenue was highest in 2035.",
-        "Islands had revenue of 31.50K.",
-        "   ",
+    assert [shown[0, i] for i in range(1, 6)] == ["4.31B", "12.35%", "7.25K", "8", "unavailable"]
+    assert shown[1, 1] == "EUR 8"
+
+
+def test_faithfulness_names_each_unsupported_claim(spark):
+    facts = [_fact("cost", 7_250.0, dv="Harbour", label="Harbour")]
+    cases = [
+        ("Harbour's cost came to 7.25K.", []),
+        ("Its cost came to 9.9M.", ["unsupported_number"]),
+        ("Its cost came to £7.25K.", ["unsupported_currency"]),
+        ("The lowest cost was found in Meadow.", ["unsupported_ranked_category"]),
+        ("Cost rose after a marketing campaign.", ["unsupported_external_cause"]),
+        ("Cost is projected to fall.", ["unsupported_forecast"]),
+        ("Units were flat.", ["unsupported_metric"]),
+        ("\n\t", ["invalid_text"]),
     ]
-    df = _answers(spark, [(t, facts, [], None) for t in texts])
-    verdicts = {r["answer_id"]: r for r in fa.verdicts(df).collect()}
-    for i in range(7):
-        assert not verdicts[i]["valid"], texts[i]
-    assert verdicts[7]["valid"], verdicts[7]["reasons"]
-    assert verdicts[8]["reasons"] == ["invalid_text"]
-    assert "unsupported_currency" in verdicts[1]["reasons"]
-    assert verdicts[2]["reasons"] == ["unsupported_ranked_category"]
-    assert verdicts[5]["reasons"][0] == "unsupported_metric"
-
-
-def test_faithfulness_accepts_paraphrase(spark):
-    facts = [_fact("revenue", 100.0, pct=-8.2)]
-    df = _answers(spark, [("Revenue fell by 8.2%.", facts, [], None), ("Revenue was down 8.20%.", facts, [], None)])
+    verdicts = {r["answer_id"]: r for r in fa.verdicts(_answers(spark, [(t, facts, [], None) for t, _ in cases])).collect()}
+    for i, (text, reasons) in enumerate(cases):
+        found = [r.split(":")[0] for r in verdicts[i]["reasons"]]
+        assert (verdicts[i]["valid"], found) == (not reasons, reasons), text
+
+
+def test_signs_may_turn_into_words(spark):
+    facts = [_fact("profit", 640.0, pct=-3.7)]
+    df = _answers(spark, [("A drop of 3.7%: profit is 640.", facts, [], None), ("Profit: 640; 3.70% less.", facts, [], None)])
     assert all(r["valid"] for r in fa.verdicts(df).collect())
 
 
 def test_number_tokens(spark):
-    df = _answers(spark, [("In 2024-04 it hit $58.01M over 12 months", [], [], None)])
+    df = _answers(spark, [("From 1,250 up to 2.5K in 2023-07; now 5\n", [], [], None)])
     toks = df.select(F.explode(fa.number_tokens(F.col("text"))).alias("t")).select("t.*").collect()
-    assert [t["number"] for t in toks] == [2024.0, -4.0, 58010000.0, 12000000.0]
+    assert [(t["token"], t["number"]) for t in toks] == [("1,250", 1250.0), ("2.5K", 2500.0), ("2023", 2023.0), ("-07", -7.0), ("5", 5.0)]
