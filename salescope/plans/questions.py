@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import questions as q
+from salescope.operators.replies import replies
 from salescope.sources.tables import read_table
 
 
@@ -42,3 +43,8 @@ def question_forecast_flag(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_questions(spark: SparkSession, root: str) -> DataFrame:
     return q.classify_questions(read_table(spark, root, "questions")).select(*q.CLASSIFY_COLUMNS)
+
+
+def reply_unanswerable_questions(spark: SparkSession, root: str) -> DataFrame:
+    """A readable reply to every question that can't be analysed."""
+    return replies(read_table(spark, root, "questions"), read_table(spark, root, "datasets"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salescope.operators import faithfulness as fa
 from salescope.operators import questions as q
 from salescope.operators import rendering as rd
+from salescope.operators.replies import replies
 from salescope.sources.tables import ANSWERS_SCHEMA, QUESTIONS_SCHEMA
 
 
@@ -86,3 +87,17 @@ def test_number_tokens(spark):
     df = _answers(spark, [("From 1,250 up to 2.5K in 2023-07; now 5\n", [], [], None)])
     toks = df.select(F.explode(fa.number_tokens(F.col("text"))).alias("t")).select("t.*").collect()
     assert [(t["token"], t["number"]) for t in toks] == [("1,250", 1250.0), ("2.5K", 2500.0), ("2023", 2023.0), ("-07", -7.0), ("5", 5.0)]
+
+
+def test_replies_offer_choices(spark):
+    texts = ["cost in total?", "forecast the cost of May", "the weather on Mars", "share of revenue", "", "the contribution to cost"]
+    datasets = spark.createDataFrame([(1,)], "dataset_id long")
+    found = {r["question_id"]: r for r in replies(_questions(spark, texts), datasets).collect()}
+    assert 0 not in found
+    assert [found[i]["kind"] for i in (1, 2, 4)] == ["forecast", "interpretation_unavailable", "unsupported"]
+    assert found[5]["kind"] == "needs_clarification" and found[5]["choices"] == ["region", "country", "item_type", "sales_channel"]
+    for r in found.values():
+        assert r["reply"].strip() and not any(c.isdigit() or c == "_" for c in r["reply"])
+        assert all(c.replace("_", " ") in r["reply"] for c in r["choices"])
+    missing = replies(_questions(spark, texts[:1]), datasets.where("false")).collect()
+    assert [r["kind"] for r in missing] == ["insufficient_data"]
