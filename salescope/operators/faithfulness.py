@@ -8,6 +8,8 @@ array and its evidence values. Numbers are extracted with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,8 +114,8 @@ def period_years(text: Column, facts: Column) -> tuple[Column, Column]:
     return years, unsupported
 
 
-def answer_checks(answers: DataFrame) -> DataFrame:
-    """All faithfulness signals per answer, plus the ordered verdict reasons."""
+def answer_checks(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """All faithfulness signals per answer, plus the ordered verdict reasons and the columns in ``keep``."""
     text, facts = F.col("text"), F.col("facts")
     tokens = number_tokens(text)
     allowed = allowed_numbers(facts, F.col("evidence_values"))
@@ -124,6 +126,7 @@ def answer_checks(answers: DataFrame) -> DataFrame:
     checked = answers.select(
         "answer_id",
         "question_id",
+        *keep,
         checkable(text).alias("checkable"),
         tokens.alias("tokens"),
         unsupported_tokens(tokens, allowed).alias("unsupported_numbers"),

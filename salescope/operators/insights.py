@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import KPI_METRICS, finite
+from salescope.functions.columns import KPI_METRICS, finite, month_label
 
 TREND_MIN_POINTS = 4
 TREND_STRONG_POINTS = 6
@@ -25,6 +25,8 @@ MAD_MIN_POINTS = 5
 MAD_SCALE = 0.6745
 MAD_THRESHOLD = 3.5
 MAD_MAX_RESULTS = 10
+SEASON_MIN_MONTHS = 36
+SEASON_MIN_MAD = 0.01
 
 
 def to_long(df: DataFrame, keys: Sequence[str], metrics: Sequence[str] = KPI_METRICS, extra: Sequence[str] = ()) -> DataFrame:
@@ -166,6 +168,38 @@ def grouped_mad_anomalies(groups: DataFrame, metric: str = "revenue", keys=("dat
     return mad_outliers(pts, [*keys, "dimension"], "group_value", [F.col("group_value").asc_nulls_last()])
 
 
+def seasonal_anomalies(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Months whose revenue is unusual once trend and yearly season are taken out.
+
+    ``months`` has a ``revenue`` for each key and ``month`` that occurs; months
+    between the first and the last one count as 0. The trend is the mean over a
+    year around a month, so the first and last six months of a series get none.
+    Windows hold one row for each month of a series.
+    """
+    every = months.groupBy(*keys).agg(F.min("month").alias("_first"), F.max("month").alias("_last")).where(
+        F.months_between("_last", "_first") >= SEASON_MIN_MONTHS - 1
+    ).select(*keys, F.explode(F.expr("sequence(_first, _last, interval 1 month)")).alias("month"), F.lit(0.0).alias("revenue"))
+    series = months.select(*keys, "month", "revenue").unionByName(every).groupBy(*keys, "month").agg(F.sum("revenue").alias("revenue"))
+    one = Window.partitionBy(*keys)
+    by_month = one.orderBy("month")
+    around = by_month.rowsBetween(-6, 6)
+    ends = F.lag("revenue", 6).over(by_month) + F.lead("revenue", 6).over(by_month)
+    trend = series.withColumns({
+        "trend": (F.sum("revenue").over(around) - ends / 2) / 12, "_months": F.count(F.lit(1)).over(one),
+    }).where((F.col("_months") >= SEASON_MIN_MONTHS) & F.col("trend").isNotNull())
+    calendar = Window.partitionBy(*keys, F.month("month"))
+    seasons = trend.withColumn("_season", F.avg(F.col("revenue") - F.col("trend")).over(calendar))
+    # Each of the twelve calendar months weighs the same, however often it occurs.
+    once = F.lit(1.0) / F.count(F.lit(1)).over(calendar)
+    level = seasons.withColumn("_share", once).withColumn("_level", F.sum(F.col("_season") * F.col("_share")).over(one) / 12)
+    residual = level.withColumn("expected", F.col("trend") + F.col("_season") - F.col("_level")).withColumn("_residual", F.col("revenue") - F.col("expected"))
+    deviation = residual.withColumn("_off", F.col("_residual") - F.median("_residual").over(one))
+    scored = deviation.withColumn("_mad", F.median(F.abs("_off")).over(one)).where(F.col("_mad") >= SEASON_MIN_MAD)
+    return scored.withColumn("robust_z", F.lit(MAD_SCALE) * F.col("_off") / F.col("_mad")).where(F.abs("robust_z") >= MAD_THRESHOLD).select(
+        *keys, month_label("month").alias("period"), "revenue", "expected", "robust_z"
+    )
+
+
 def dimension_leaders(groups: DataFrame, metrics=("revenue", "profit", "units", "margin"), keys=("dataset_id",)) -> DataFrame:
     """Greatest group per (key, dimension, metric); ties to the smaller value, null last."""
     long = to_long(groups, [*keys, "dimension", "group_value"], metrics).filter(F.col("value").isNotNull())

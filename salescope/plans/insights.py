@@ -67,6 +67,13 @@ def per_country_trends(spark: SparkSession, root: str) -> DataFrame:
     return ins._label_trends(joined, ["country", "item_type"])
 
 
+def seasonal_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Months with unusual revenue for a dataset's country, apart from its yearly peaks."""
+    dated = sales(spark, root).withColumn("month", F.trunc(iso_date("order_date"), "month")).where("month IS NOT NULL")
+    months = dated.groupBy("dataset_id", "country", "month").agg(F.coalesce(F.sum(finite("total_revenue")), F.lit(0.0)).alias("revenue"))
+    return ins.seasonal_anomalies(months, ["dataset_id", "country"])
+
+
 def dataset_limitations(spark: SparkSession, root: str) -> DataFrame:
     rows = sales(spark, root)
     return ins.dataset_limitations(rows, ops.monthly_series(rows), ops.kpi_totals(rows), read_table(spark, root, "datasets"))
@@ -262,3 +269,26 @@ SELECT *, CASE WHEN revenue_change > 0 AND profit_change < 0 THEN 'profit_declin
                ELSE 'same_rate' END AS relation
 FROM p WHERE revenue_change IS NOT NULL AND cost_change IS NOT NULL AND profit_change IS NOT NULL
 """
+
+SEASONAL_ANOMALIES_SQL = """
+WITH m AS (SELECT dataset_id, country, CAST(date_trunc('month', d) AS DATE) AS month, coalesce(sum(CASE WHEN isfinite(total_revenue) THEN total_revenue END), 0) AS revenue
+           FROM (SELECT *, CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(order_date, '%Y-%m-%d')::DATE END AS d FROM sales_records)
+           WHERE d IS NOT NULL GROUP BY ALL),
+c AS (SELECT dataset_id, country, CAST(unnest(months) AS DATE) AS month
+      FROM (SELECT dataset_id, country, generate_series(min(month), max(month), INTERVAL 1 MONTH) AS months FROM m GROUP BY dataset_id, country)),
+s AS (SELECT c.*, coalesce(revenue, 0) AS revenue, count(*) OVER (PARTITION BY c.dataset_id, c.country) AS n
+      FROM c LEFT JOIN m ON c.dataset_id = m.dataset_id AND c.month = m.month AND c.country IS NOT DISTINCT FROM m.country),
+t AS (SELECT x.dataset_id, x.country, x.month, any_value(x.revenue) AS revenue,
+             sum(y.revenue * CASE WHEN abs(datediff('month', x.month, y.month)) = 6 THEN 0.5 ELSE 1 END) / 12 AS trend
+      FROM s x JOIN s y ON x.dataset_id = y.dataset_id AND x.country IS NOT DISTINCT FROM y.country AND abs(datediff('month', x.month, y.month)) <= 6
+      WHERE x.n >= 36 GROUP BY ALL HAVING count(*) = 13),
+k AS (SELECT dataset_id, country, month(month) AS k, avg(revenue - trend) AS season FROM t GROUP BY ALL),
+l AS (SELECT dataset_id, country, avg(season) AS level FROM k GROUP BY ALL),
+e AS (SELECT t.*, trend + season - level AS expected FROM t
+      JOIN k ON t.dataset_id = k.dataset_id AND t.country IS NOT DISTINCT FROM k.country AND month(t.month) = k
+      JOIN l ON t.dataset_id = l.dataset_id AND t.country IS NOT DISTINCT FROM l.country),
+o AS (SELECT *, revenue - expected - median(revenue - expected) OVER (PARTITION BY dataset_id, country) AS off FROM e),
+z AS (SELECT *, median(abs(off)) OVER (PARTITION BY dataset_id, country) AS mad FROM o)
+SELECT dataset_id, country, strftime(month, '%Y-%m') AS period, revenue, expected, 0.6745 * off / mad AS robust_z
+FROM z WHERE mad >= 0.01 AND abs(0.6745 * off / mad) >= 3.5
+"""

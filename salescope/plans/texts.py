@@ -64,6 +64,16 @@ def check_answer_faithfulness(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the published text of every answer; rejected texts are kept in a table of their own for review."""
+    checked = fa.answer_checks(_answers(spark, root), keep=["text", "facts", "method", "mode", "language"])
+    path = work_dir(spark, "published_answers")
+    rd.published(checked).write.parquet(f"{path}/all")
+    written = spark.read.parquet(f"{path}/all")
+    written.where("faithfulness_status = 'failed_fallback'").select("answer_id", "rejected_text", "reasons").write.parquet(f"{path}/rejected")
+    return written.drop("rejected_text")
+
+
 def render_answers(spark: SparkSession, root: str) -> DataFrame:
     """Re-render every answer's facts in its mode and language and check the result."""
     answers = _answers(spark, root)

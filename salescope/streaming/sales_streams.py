@@ -21,15 +21,15 @@ from salescope.sources.tables import SALES_COLUMNS, SALES_SCHEMA, read_written
 LATE_AFTER_DAYS = 30
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def start(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
+def with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
 
 
-def _write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     """Write a batch's rows into partitions of its own; a replay replaces them."""
     writer = rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch").parquet(path)
@@ -42,7 +42,7 @@ def ingest_sales(stream: DataFrame, bronze: str, checkpoint: str, available_now:
     Repeats share their arrival time, so only the datasets and arrival times
     that a batch touches are read again.
     """
-    schema = _with_batch(SALES_SCHEMA)
+    schema = with_batch(SALES_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates().persist()
@@ -52,15 +52,15 @@ def ingest_sales(stream: DataFrame, bronze: str, checkpoint: str, available_now:
             if first is not None:
                 written = written.where(F.col("received_at").isNull() | F.col("received_at").between(F.lit(first), F.lit(last)))
             same = [batch[c].eqNullSafe(written[c]) for c in SALES_COLUMNS]
-            _write_batch(batch.join(written, same, "left_anti"), bronze, batch_id, "dataset_id")
+            write_batch(batch.join(written, same, "left_anti"), bronze, batch_id, "dataset_id")
         finally:
             batch.unpersist()
 
-    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+    return start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
-    return read_written(spark, bronze, _with_batch(SALES_SCHEMA)).select(*SALES_COLUMNS)
+    return read_written(spark, bronze, with_batch(SALES_SCHEMA)).select(*SALES_COLUMNS)
 
 
 def latest_per_order(df: DataFrame) -> DataFrame:
@@ -76,12 +76,12 @@ def merge_into_current(updates: DataFrame, current: str, batch_id: int = 0) -> N
     of each order, so an older one that arrives later never wins, and merging
     the same batch again changes nothing.
     """
-    _write_batch(latest_per_order(updates.select(*SALES_COLUMNS)), current, batch_id)
+    write_batch(latest_per_order(updates.select(*SALES_COLUMNS)), current, batch_id)
 
 
 def read_current(spark: SparkSession, current: str) -> DataFrame:
     """One row per order: its latest version over all batches."""
-    return latest_per_order(read_written(spark, current, _with_batch(SALES_SCHEMA)).select(*SALES_COLUMNS))
+    return latest_per_order(read_written(spark, current, with_batch(SALES_SCHEMA)).select(*SALES_COLUMNS))
 
 
 def compact_current(spark: SparkSession, current: str, compacted: str) -> None:
@@ -93,7 +93,7 @@ def upsert_sales(stream: DataFrame, current: str, checkpoint: str, available_now
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_into_current(batch, current, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+    return start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def kpi_totals_stream(stream: DataFrame, totals: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -104,7 +104,7 @@ def kpi_totals_stream(stream: DataFrame, totals: str, checkpoint: str, available
         batch.write.mode("overwrite").parquet(totals)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+    return start(writer, available_now)
 
 
 def monthly_revenue_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -142,7 +142,7 @@ def monthly_revenue_stream(stream: DataFrame, out: str, checkpoint: str, availab
         closing.drop("_deadline").write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
 
     writer = tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+    return start(writer, available_now)
 
 
 def monthly_totals(partials: DataFrame) -> DataFrame:
@@ -158,9 +158,9 @@ def classify_questions_stream(stream: DataFrame, out: str, checkpoint: str, avai
     def write(batch: DataFrame, batch_id: int) -> None:
         done = read_written(batch.sparkSession, out, known).where(F.col("batch") < batch_id).select("question_id")
         new = batch.dropDuplicates(["question_id"]).join(done, "question_id", "left_anti")
-        _write_batch(q.classify(q.question_features(new)).select(*q.CLASSIFY_COLUMNS), out, batch_id)
+        write_batch(q.classify(q.question_features(new)).select(*q.CLASSIFY_COLUMNS), out, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+    return start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def answer_checks_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -170,4 +170,4 @@ def answer_checks_stream(stream: DataFrame, out: str, checkpoint: str, available
         fa.verdicts(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+    return start(writer, available_now)

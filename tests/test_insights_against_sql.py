@@ -14,6 +14,7 @@ CASES = [
     ("dimension_leaders", jobs.DIMENSION_LEADERS_SQL),
     ("leader_contribution", jobs.LEADER_CONTRIBUTION_SQL),
     ("revenue_cost_profit_relation", jobs.REVENUE_COST_PROFIT_RELATION_SQL),
+    ("seasonal_anomalies", jobs.SEASONAL_ANOMALIES_SQL),
 ]
 
 

@@ -6,8 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from salescope.plans.streams import MONTHLY_SALES_CUBE_SQL
 from salescope.sources.tables import SALES_COLUMNS, read_stream, sales
+from salescope.streaming import sales_cube as cube
 from salescope.streaming import sales_streams as st
+from tests.frames import assert_same, duck
 
 
 def feed(rows, order: str, folder: str, pieces: int) -> list[str]:
@@ -57,3 +60,19 @@ def test_late_questions_are_classified_once(spark, sf0001, scratch):
         run(st.classify_questions_stream(read_stream(spark, root, "questions"), f"{scratch}/out", f"{scratch}/c"))
     found = [r.question_id for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert len(found) == len(set(found)) and set(found) == {r.question_id for r in rows.collect()}
+
+
+def test_cube_follows_corrections_in_any_order(spark, odd, scratch):
+    want = duck(odd, MONTHLY_SALES_CUBE_SQL)
+    batches = [spark.read.parquet(p) for p in feed(sales(spark, odd), "received_at", scratch, 3)]
+    for i in (0, 1, 2, 1):  # the second one runs again
+        cube.update_cube(batches[i], f"{scratch}/orders", f"{scratch}/cube", i)
+    assert_same(cube.read_cube(spark, f"{scratch}/cube"), want)
+
+
+def test_cube_drops_a_group_that_its_only_order_leaves(spark, sf0001, scratch):
+    first = sales(spark, sf0001).limit(1)
+    moved = first.withColumns({"region": F.lit(None).cast("string"), "received_at": F.expr("received_at + interval 1 day")})
+    for i, batch in enumerate((first, moved)):
+        cube.update_cube(batch, f"{scratch}/orders", f"{scratch}/cube", i)
+    assert [(r.region, r.orders) for r in cube.read_cube(spark, f"{scratch}/cube").collect()] == [(None, 1)]

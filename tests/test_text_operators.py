@@ -101,3 +101,20 @@ def test_replies_offer_choices(spark):
         assert all(c.replace("_", " ") in r["reply"] for c in r["choices"])
     missing = replies(_questions(spark, texts[:1]), datasets.where("false")).collect()
     assert [r["kind"] for r in missing] == ["insufficient_data"]
+
+
+def test_published_text_is_checked_or_rebuilt(spark):
+    facts = [_fact("cost", 7_250.0, dv="Harbour"), _fact("units", 12.0, dv="Meadow")]
+    rows = [
+        ("deterministic", "concise", "english", "Cost: 99.", facts), ("model", "concise", "english", "Harbour's cost came to 7.25K.", facts),
+        ("model", "concise", "hinglish", "Cost: 99.", facts), ("model", "detailed", "english", "Cost: 99.", facts), ("model", "standard", "hindi", "Cost: 99.", []),
+    ]
+    answers = spark.createDataFrame([(i, i, None, mode, lang, how, None, text, f, []) for i, (how, mode, lang, text, f) in enumerate(rows)], ANSWERS_SCHEMA)
+    out = rd.published(fa.answer_checks(answers, keep=["text", "facts", "method", "mode", "language"])).orderBy("answer_id").collect()
+    assert [r.faithfulness_status for r in out] == ["not_required", "passed", "failed_fallback", "failed_fallback", "failed_fallback"]
+    assert [r.published_text for r in out[:4]] == [
+        "Cost: 99.", "Harbour's cost came to 7.25K.", "Data ke hisaab se, Harbour had cost of 7.25K.",
+        "Harbour had cost of 7.25K. Meadow had units of 12.",
+    ]
+    assert out[4].published_text == rd.FALLBACK_PREFIX["hindi"] + rd.NO_FACTS
+    assert out[0].reasons == [] and out[2].rejected_text == "Cost: 99." and out[1].rejected_text is None
