@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import KPI_METRICS, finite, month_label
+from salescope.functions.columns import KPI_METRICS, finite, iso_date, month_label
 
 TREND_MIN_POINTS = 4
 TREND_STRONG_POINTS = 6
@@ -255,24 +255,18 @@ def revenue_cost_profit_relation(series: DataFrame, keys=("dataset_id",)) -> Dat
 
 def dataset_limitations(sales: DataFrame, series: DataFrame, totals: DataFrame, datasets: DataFrame) -> DataFrame:
     """Limitation codes per dataset from row checks, the monthly series and totals."""
-    from salescope.functions.columns import iso_date
+    day = iso_date("order_date")
+    dates = sales.groupBy("dataset_id").agg(F.count_if(day.isNull()).alias("undated"), F.count(day).alias("dated"))
+    return limitations(dates, series, totals, datasets.select("dataset_id", "currency"), "dataset_id")
 
-    rows = sales.groupBy("dataset_id").agg(
-        F.count_if(iso_date("order_date").isNull()).alias("_invalid"),
-        F.count(iso_date("order_date")).alias("_dated"),
-    )
-    month_counts = series.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("_months"), *[F.count(m).alias(f"_{m}_n") for m in KPI_METRICS]
-    )
-    cur = datasets.select("dataset_id", "currency")
-    flags = (
-        rows.join(month_counts, "dataset_id", "left")
-        .join(totals, "dataset_id", "left")
-        .join(cur, "dataset_id", "left")
-    )
+
+def limitations(dates: DataFrame, series: DataFrame, totals: DataFrame, currencies: DataFrame, key: str) -> DataFrame:
+    """Limitation codes of each ``key`` in ``totals``; ``dates`` counts its ``dated`` and ``undated`` rows."""
+    months = series.groupBy(key).agg(F.count(F.lit(1)).alias("_months"), *[F.count(m).alias(f"_{m}_n") for m in KPI_METRICS])
+    flags = totals.join(dates, key, "left").join(months, key, "left").join(currencies, key, "left")
     codes = [
-        F.when(F.col("_invalid") > 0, F.lit("invalid_dates")),
-        F.when(F.col("_dated") == 0, F.lit("no_time_series")),
+        F.when(F.col("undated") > 0, F.lit("invalid_dates")),
+        F.when(F.coalesce("dated", F.lit(0)) == 0, F.lit("no_time_series")),
         F.when(F.col("_months") == 1, F.lit("no_previous_period")),
         *[F.when(F.col(f"_{m}_n").between(1, 3), F.lit(f"short_{m}_trend")) for m in KPI_METRICS],
         F.when(F.col("revenue") == 0, F.lit("zero_revenue_margin")),
@@ -282,7 +276,7 @@ def dataset_limitations(sales: DataFrame, series: DataFrame, totals: DataFrame,
         ),
         F.lit("causality_not_established"),
     ]
-    return flags.select("dataset_id", F.explode(F.array_distinct(F.array_compact(F.array(*codes)))).alias("code"))
+    return flags.select(key, F.explode(F.array_distinct(F.array_compact(F.array(*codes)))).alias("code"))
 
 
 def insight_id(*parts: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salescope.functions.columns import finite, iso_date
 from salescope.operators import insights as ins
 from salescope.operators import sales as ops
+from salescope.operators.all_insights import all_insights
 from salescope.session import work_dir
 from salescope.sources.tables import read_table, sales
 
@@ -79,82 +80,12 @@ def dataset_limitations(spark: SparkSession, root: str) -> DataFrame:
     return ins.dataset_limitations(rows, ops.monthly_series(rows), ops.kpi_totals(rows), read_table(spark, root, "datasets"))
 
 
-INSIGHT_COLUMNS = (
-    "dataset_id", "category", "metric", "dimension", "group_value", "period", "value", "change", "percentage", "label",
-)
-
-
-def _shape(df: DataFrame, category: str, **cols) -> DataFrame:
-    out = []
-    for c in INSIGHT_COLUMNS[2:]:
-        expr = cols.get(c)
-        typ = "double" if c in ("value", "change", "percentage") else "string"
-        out.append((expr if expr is not None else F.lit(None)).cast(typ).alias(c))
-    return df.select("dataset_id", F.lit(category).alias("category"), *out)
-
-
 def insights_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every insight of every dataset in one schema, with a stable id and a priority."""
     rows = sales(spark, root)
-    totals = ops.kpi_totals(rows)
-    series = ops.monthly_series(rows)
-    groups = ops.grouped_kpis(rows)
-    parts = [
-        _shape(ins.kpi_overview(totals), "kpi", metric=F.col("metric"), value=F.col("value")),
-        _shape(
-            ins.latest_period_comparison(series), "comparison", metric=F.col("metric"), period=F.col("current_period"),
-            value=F.col("current_value"), change=F.col("absolute_change"), percentage=F.col("percentage_change"),
-            label=F.col("direction"),
-        ),
-        _shape(
-            ins.trend_classification(series), "trend", metric=F.col("metric"), value=F.col("normalized_slope"),
-            label=F.concat_ws("/", "classification", "strength"),
-        ),
-        _shape(
-            ins.mad_anomalies(series), "anomaly", metric=F.col("metric"), period=F.col("period"), value=F.col("value"),
-            change=F.col("robust_z"), label=F.lit("period_anomaly"),
-        ),
-        _shape(
-            ins.grouped_mad_anomalies(groups), "anomaly", metric=F.lit("revenue"), dimension=F.col("dimension"),
-            group_value=F.col("group_value"), value=F.col("value"), change=F.col("robust_z"), label=F.lit("group_anomaly"),
-        ),
-        _shape(
-            ins.dimension_leaders(groups), "dimension", metric=F.col("metric"), dimension=F.col("dimension"),
-            group_value=F.col("group_value"), value=F.col("value"), label=F.lit("leader"),
-        ),
-        _shape(
-            ins.leader_contribution(groups), "contribution", metric=F.col("metric"), dimension=F.col("dimension"),
-            group_value=F.col("group_value"), value=F.col("value"), percentage=F.col("share"), label=F.lit("leader_share"),
-        ),
-        _shape(
-            totals.filter(F.col("margin").isNotNull()), "profitability", metric=F.lit("margin"), value=F.col("margin"),
-            percentage=F.col("margin"), label=F.lit("profit_margin"),
-        ),
-        _shape(
-            ins.revenue_cost_profit_relation(series), "profitability", metric=F.lit("revenue"), period=F.col("period"),
-            value=F.col("revenue_change"), change=F.col("cost_change"), percentage=F.col("profit_change"),
-            label=F.col("relation"),
-        ),
-        _shape(
-            ins.dataset_limitations(rows, series, totals, read_table(spark, root, "datasets")), "limitation",
-            label=F.col("code"),
-        ),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    weight = (
-        F.when(F.col("category") == "anomaly", 100).when(F.col("category") == "profitability", 90)
-        .when(F.col("category") == "comparison", 80).when(F.col("category") == "trend", 70)
-        .when(F.col("category") == "contribution", 60).when(F.col("category") == "dimension", 50)
-        .when(F.col("category") == "kpi", 20).otherwise(0)
-    )
-    magnitude = F.least(F.coalesce(F.abs(F.when(F.col("category") == "comparison", F.col("percentage"))), F.lit(0.0)), F.lit(40.0))
-    return union.select(
-        ins.insight_id(*[F.col(c) for c in ("dataset_id", "category", "metric", "dimension", "group_value", "period", "label")]).alias("insight_id"),
-        *INSIGHT_COLUMNS,
-        (weight + magnitude).alias("priority"),
-    )
+    totals, series = ops.kpi_totals(rows), ops.monthly_series(rows)
+    codes = ins.dataset_limitations(rows, series, totals, read_table(spark, root, "datasets"))
+    return all_insights(totals, series, ops.grouped_kpis(rows), codes, "dataset_id")
 
 
 def business_insights(spark: SparkSession, root: str) -> DataFrame:

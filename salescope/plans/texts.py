@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import faithfulness as fa
+from salescope.operators import questions as q
 from salescope.operators import rendering as rd
 from salescope.session import work_dir
 from salescope.sources.tables import read_table
@@ -81,7 +82,10 @@ def render_answers(spark: SparkSession, root: str) -> DataFrame:
     limitations = F.when(F.col("currency").isNull() & F.exists("facts", lambda f: f["metric"].isin("revenue", "cost", "profit") & f["value"].isNotNull()), F.array(F.lit("currency_unknown"))).otherwise(F.array().cast("array<string>"))
     rendered = answers.join(questions.withColumnRenamed("text", "question_text"), "question_id", "left").select(
         "answer_id", "question_id", "mode", "language", "currency", "facts", "evidence_values",
-        rd.render(F.col("facts"), limitations, F.col("mode"), F.col("language")).alias("text"),
+        F.concat_ws(
+            " ", F.when(q.forecast(F.col("question_text")), rd.FORECAST_DECLINED),
+            rd.render(F.col("facts"), limitations, F.col("mode"), F.col("language")),
+        ).alias("text"),
     )
     checked = fa.answer_checks(rendered)
     return rendered.join(checked.select("answer_id", "valid", "reasons"), "answer_id").select(
