@@ -87,6 +87,19 @@ def test_shards_are_even_and_keep_copies_together(spark, documents, no_documents
     assert shard_documents(no_documents).count() == 0
 
 
+def test_shards_hold_large_and_small_groups_whole(spark):
+    texts = [f"large {k}" for k, n in enumerate((900, 600, 350, 30)) for _ in range(n)]
+    texts += [f"small {i // 4}" for i in range(600)] + [f"alone {i}" for i in range(520)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.shard, r.slot) for r in shard_documents(docs, shards=3).collect()}
+    assert sorted(found.values()) == [(s, i) for s in range(3) for i in range(1000)]
+    places = defaultdict(set)
+    for i, text in enumerate(texts):
+        places[text].add(found[i][0])
+    assert all(len(places[f"large {k}"]) == 1 for k in range(4))
+    assert sum(len(places[f"small {k}"]) > 1 for k in range(150)) <= 2
+
+
 def test_mix_meets_targets(spark, documents, no_documents):
     rows = [(i, "word " * (1 + i % 50), "en", s, 0, "x", 0) for i in range(900) for s in ("p", "q", "r") if s == "p" or i % 9 == 0]
     docs = spark.createDataFrame(rows, documents.schema)
