@@ -9,11 +9,15 @@ short passage, and each window is compressed behind that passage. So every
 window is written as matches and literals, and one more match shows as bytes
 saved, even in a window too short to be worth compressing alone.
 
-A document's evidence is the number and the share of its windows whose
-compressed lengths differ by at least a threshold. A logistic curve
-over both turns the evidence into a score between 0 and 1. It is fitted on each
-half of the sampled documents with dictionaries of the other half; the final
-dictionaries come from all of them.
+A window tells if its compressed lengths differ by at least a threshold. Some
+windows of ordinary text do so by chance, and a longer text has more of them. So a
+document's evidence is taken from the stretch of windows where most of them tell:
+how unlikely chance makes that many there, given how many stretches the text has,
+and their share of the stretch. One toxic passage counts in a text of any length,
+and chance hits strewn over a long text don't. A logistic curve over both turns the
+evidence into a score between 0 and 1. It is fitted on each half of the sampled
+documents with dictionaries of the other half; the final dictionaries come from
+all of them.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -31,15 +36,19 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.common import stored
 from salescope.llm.shingles import shingle_sets
 
-#: Labelled documents of each class that a model is fitted on, and their longest text in characters.
+#: Labelled documents of each class that a model is fitted on, the characters of all their texts, and of one text.
 SAMPLE_DOCUMENTS = 2000
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 40_000_000
+TEXT_CHARS = 4_000_000
 
 WINDOW_BYTES = 60
 #: Bytes that a window shares with the one before, so that no fragment is lost at a border.
 OVERLAP_BYTES = 8
+#: Windows in a stretch, about 3,000 bytes.
+STRETCH = 60
 #: Lengths of the character runs that dictionaries are made of.
 FRAGMENT_CHARS = (6, 7, 8)
 #: Most fragments in a dictionary, and how surely each must tell its class (a log-likelihood ratio).
@@ -57,7 +66,9 @@ class ToxicityModel:
     toxic: bytes
     ordinary: bytes
     threshold: int
-    #: Intercept and weights of the number and of the share of telling windows.
+    #: The share of ordinary text's windows that tell.
+    chance: float
+    #: Intercept and weights of the two parts of the evidence.
     curve: tuple[float, float, float]
 
 
@@ -118,10 +129,18 @@ def without_copies(texts: list[str]) -> list[str]:
     return kept
 
 
-def evidence(gains: list[int], threshold: int) -> tuple[float, float]:
-    """How many windows tell, damped for long texts, and their share."""
-    telling = [g for g in gains if g >= threshold]
-    return math.log1p(len(telling)), len(telling) / max(len(gains), 1)
+def evidence(gains: list[int], threshold: int, chance: float) -> tuple[float, float]:
+    """How surely the densest stretch has more telling windows than chance gives, damped, and their share of it."""
+    before = np.concatenate([[0], np.cumsum(np.asarray(gains) >= threshold)])
+    length = min(len(gains), STRETCH)
+    telling = int((before[length:] - before[: len(before) - length]).max())
+    expected = length * chance
+    if telling <= expected:
+        return 0.0, 0.0
+    # The bound on a Poisson tail, as a logarithm; the best of many stretches is less of a surprise.
+    surprise = telling * math.log(telling / expected) - telling + expected
+    left = max(0.0, surprise - math.log(len(gains) / length))
+    return math.log1p(left), telling / length * left / surprise
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -143,7 +162,7 @@ def fit(toxic: list[str], ordinary: list[str], base_rate: float | None = None) -
     rate = base_rate if base_rate is not None else len(toxic) / max(len(toxic) + len(ordinary), 1)
     toxic, ordinary = without_copies(toxic), without_copies(ordinary)
     if len(toxic) < 2 or len(ordinary) < 2:
-        return ToxicityModel(b"", b"", 1, (math.log((rate + 1e-3) / (1 - rate + 1e-3)), 0.0, 0.0))
+        return ToxicityModel(b"", b"", 1, 1.0, (math.log((rate + 1e-3) / (1 - rate + 1e-3)), 0.0, 0.0))
     halves = [(toxic[k::2], ordinary[k::2]) for k in (0, 1)]
     held = []
     for learned, kept in (halves, halves[::-1]):
@@ -152,24 +171,28 @@ def fit(toxic: list[str], ordinary: list[str], base_rate: float | None = None) -
     y = np.array([label for _, label in held], float)
     best = None
     for threshold in range(1, 7):  # the threshold whose curve explains the kept-out documents best
-        x = np.array([evidence(g, threshold) for g, _ in held])
+        ordinary_gains = np.concatenate([g for g, label in held if not label])
+        chance = (np.count_nonzero(ordinary_gains >= threshold) + 1) / (len(ordinary_gains) + 1)
+        x = np.array([evidence(g, threshold, chance) for g, _ in held])
         w = _curve(x, y)
         p = np.clip(1 / (1 + np.exp(-np.clip(np.column_stack([np.ones(len(x)), x]) @ w, -30, 30))), 1e-9, 1 - 1e-9)
         loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
         if best is None or loss < best[0]:
-            best = (loss, threshold, w)
-    _, threshold, w = best
+            best = (loss, threshold, chance, w)
+    _, threshold, chance, w = best
     sampled = y.mean()  # classes are sampled apart, so the intercept returns to their true odds
     w[0] += math.log(rate / (1 - rate)) - math.log(sampled / (1 - sampled))
-    return ToxicityModel(*_dictionaries(toxic, ordinary), threshold, tuple(w.tolist()))
+    return ToxicityModel(*_dictionaries(toxic, ordinary), threshold, chance, tuple(w.tolist()))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> ToxicityModel:
     """Fit a model on a bounded sample of the rows of ``labels`` (key, ``toxic`` 0 or 1).
 
     At most ``SAMPLE_DOCUMENTS`` documents of each class, picked by a hash of
-    their key, with texts of up to ``SAMPLE_CHARS`` characters. Null texts and
-    labels and keys without a document take no part.
+    their key, take part with their whole texts, long ones as well; fewer if
+    the texts of a class exceed ``SAMPLE_CHARS`` characters together. Null texts
+    and labels, keys without a document and single texts of more than
+    ``TEXT_CHARS`` characters take no part.
     """
     marked = labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max("toxic").alias("_toxic"))
     ranked = marked.withColumn("_at", F.xxhash64(key))
@@ -178,9 +201,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
         ranked.where(F.col("_toxic") == c).orderBy("_at", key).limit(SAMPLE_DOCUMENTS).select(F.col(key).alias("_key"), "_toxic")
         for c in (0, 1)
     ]
-    texts = docs.where(F.char_length(text) <= SAMPLE_CHARS).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    texts = docs.where(F.char_length(text) <= TEXT_CHARS).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     sample = texts.join(F.broadcast(picked[0].union(picked[1])), "_key").groupBy("_key", "_toxic").agg(F.min("_text").alias("_text"))
-    rows = sorted(sample.collect(), key=lambda r: r["_key"])
+    sample = stored(sample.withColumn("_at", F.xxhash64("_key")), "labelled-texts")
+    lengths = sorted(tuple(r) for r in sample.select("_toxic", "_at", F.char_length("_text")).collect())
+    fits = F.lit(False)
+    for c in (0, 1):
+        own = [(at, n) for toxic, at, n in lengths if toxic == c]
+        taken = [at for (at, _), chars in zip(own, accumulate(n for _, n in own), strict=True) if chars <= SAMPLE_CHARS]
+        if taken:
+            fits |= (F.col("_toxic") == c) & (F.col("_at") <= taken[-1])
+    rows = sorted(sample.where(fits).collect(), key=lambda r: r["_key"])
     by_class: list[list[str]] = [[r["_text"] for r in rows if r["_toxic"] == c] for c in (0, 1)]
     total = sum(counts.values())
     return fit(by_class[1], by_class[0], counts.get(1, 0) / total if total else 0.0)
@@ -193,14 +224,14 @@ def _distances(toxic: bytes, ordinary: bytes) -> Distances:
 
 def scores(model: ToxicityModel, texts: Iterable[str | None]) -> list[float]:
     """The scores of whole texts; a null text scores as an empty one."""
-    intercept, many, dense = model.curve
+    intercept, sure, dense = model.curve
     if not model.toxic:
         return [1 / (1 + math.exp(-intercept))] * len(list(texts))
     distances = _distances(model.toxic, model.ordinary)
     found = []
     for text in texts:
-        a, b = evidence(distances.gains(text), model.threshold)
-        found.append(1 / (1 + math.exp(-max(-30.0, min(30.0, intercept + many * a + dense * b)))))
+        a, b = evidence(distances.gains(text), model.threshold, model.chance)
+        found.append(1 / (1 + math.exp(-max(-30.0, min(30.0, intercept + sure * a + dense * b)))))
     return found
 
 

@@ -66,6 +66,29 @@ def test_toxicity_on_texts_kept_out(spark, documents, no_documents):
     assert with_toxicity(no_documents, model).count() == 0
 
 
+def test_toxicity_of_long_texts(spark):
+    # Made up for the test: one in 25 ordinary texts has an insult too, so that long ordinary texts have many.
+    def made_up(n, seed):
+        texts, labels = labelled_texts(n, seed)
+        return [t + " grobnik" * (not y and i % 25 == 1) for i, (t, y) in enumerate(zip(texts, labels, strict=True))], labels
+
+    model = fit(*[[t for t, y in zip(*made_up(800, 1), strict=True) if y == c] for c in (1, 0)])
+    texts, labels = made_up(2000, 2)
+    ordinary = [t for t, y in zip(texts, labels, strict=True) if not y]
+    passage = " ".join(t for t, y in zip(texts, labels, strict=True) if y)[:6000]
+    clean, mixed = " ".join(ordinary), " ".join([*ordinary[:700], passage, *ordinary[700:]])
+    assert len(clean) > 1_000_000
+    low, high = scores(model, [clean, mixed])
+    assert low < 0.3 <= high
+
+
+def test_toxicity_is_fitted_on_long_texts_too(spark):
+    texts, labels = labelled_texts(160, 1)
+    long = [(i, " ".join([t] * 30), y) for i, (t, y) in enumerate(zip(texts, labels, strict=True))]
+    docs = spark.createDataFrame(long, "doc_id long, text string, toxic int")
+    assert min(len(t) for _, t, _ in long) > 20_000 and fit_toxicity(docs, docs.select("doc_id", "toxic")).toxic
+
+
 def test_toxicity_without_examples_is_the_base_rate():
     assert scores(fit([], ["a text"] * 5), ["any", None, ""]) == [scores(fit([], ["a text"] * 5), [""])[0]] * 3
 
