@@ -43,7 +43,7 @@ def runs_needed(similarity: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**DEPTH))
 
 
-def _sets(choices: int):
+def _sets(choices: int, exact_single: bool):
     factors = np.random.default_rng(17).integers(1, 1 << 32, (2, choices), dtype=np.uint32)
     factors[0] |= 1
 
@@ -51,7 +51,7 @@ def _sets(choices: int):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                sets = shingle_sets(part.column("_text").to_pylist())
+                sets = shingle_sets(part.column("_text").to_pylist(), exact_single)
                 keys = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
                 chosen = [
                     (s[None, :] * factors[0][:, None] + factors[1][:, None]).min(axis=1).view(np.int32) if len(s) else None
@@ -177,7 +177,8 @@ def jaccard_groups(
         *([F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if carry_rows else []),
     )
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
-    sets = stored(rows.mapInArrow(_sets(runs * DEPTH), f"{fields}, _set long, _choices array<int>, _shingles binary"), "shingles")
+    # Above one half, a text with a single shingle is linked to none with more.
+    sets = stored(rows.mapInArrow(_sets(runs * DEPTH, similarity > 0.5), f"{fields}, _set long, _choices array<int>, _shingles binary"), "shingles")
     nodes = stored(
         sets.where("_set is not null").groupBy("_set").agg(
             F.min(F.struct("_row", "_choices")).alias("_one"), F.min("_key").alias("_least_key"), F.count(F.lit(1)).alias("copies")

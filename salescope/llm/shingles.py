@@ -22,6 +22,7 @@ def _powers(n: int, base: np.uint64) -> np.ndarray:
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, base)]), dtype=np.uint64)
 
 
+#: Weights are kept for words of up to so many bytes and made anew for longer ones.
 _LONGEST = 1 << 12
 _RISING = _powers(_LONGEST, _ODD)
 
@@ -30,17 +31,23 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """A hash of each word's bytes: a sum of the bytes, each weighed by its place in the word."""
     lengths = ends - starts
     place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    weighed = (data.astype(np.uint64) + np.uint64(1)) * _RISING[np.minimum(place, _LONGEST)]
+    longest = int(lengths.max())
+    rising = _RISING if longest <= _LONGEST else _powers(longest, _ODD)
+    weighed = (data.astype(np.uint64) + np.uint64(1)) * rising[np.minimum(place, len(rising) - 1)]
     weighed *= ~_BLANK[data]  # blanks after a word add nothing
     return _mixed(np.add.reduceat(weighed, starts) + lengths.astype(np.uint64) * _STEP)
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+def shingle_sets(texts: list[str | None], exact_single: bool = False) -> list[np.ndarray]:
     """The sorted distinct 32-bit shingle hashes of each text.
 
     A shingle is five consecutive words; words are what stands between ASCII
     white space. A shorter text has one shingle of all its words, a text
     without words has none.
+
+    Among many texts with a single shingle some would share 32 bits by chance.
+    With ``exact_single`` such a text has both halves of a 64-bit hash instead, so
+    it equals only its like; it then shares nothing countable with longer texts.
     """
     encoded = [(t or "").encode() for t in texts]
     data = np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)
@@ -54,15 +61,17 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     shingles = np.zeros(count, np.uint64)
     for k in range(WORDS):
         shingles = shingles * _ODD + words[k : k + count]
-    shingles = (_mixed(shingles) >> np.uint64(32)).astype(np.uint32)
+    shingles = _mixed(shingles)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
     borders = np.searchsorted(starts, np.cumsum([0] + [len(e) + 1 for e in encoded]) + 1)
     found = []
     for first, last in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
         if last - first >= WORDS:
-            found.append(np.unique(shingles[first : last - WORDS + 1]))
+            own, distinct = shingles[first : first + 1], np.unique(short[first : last - WORDS + 1])
         elif last > first:
-            whole = (words[first:last] * _RISING[last - first : 0 : -1]).sum(keepdims=True)
-            found.append((_mixed(whole) >> np.uint64(32)).astype(np.uint32))
+            own = _mixed((words[first:last] * _RISING[last - first : 0 : -1]).sum(keepdims=True))
+            distinct = (own >> np.uint64(32)).astype(np.uint32)
         else:
-            found.append(np.empty(0, np.uint32))
+            own = distinct = np.empty(0, np.uint32)
+        found.append(np.unique(own.view(np.uint32)) if exact_single and len(distinct) == 1 else distinct)
     return found

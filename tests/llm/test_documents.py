@@ -13,6 +13,7 @@ from salescope.llm.chat import chat_digests, format_chats
 from salescope.llm.jaccard_join import jaccard_groups, without_near_duplicates
 from salescope.llm.mixing import mix_sources, mixed_rows
 from salescope.llm.sharding import shard_documents
+from salescope.llm.shingles import shingle_sets
 from salescope.llm.toxicity import fit, fit_toxicity, ordinary_documents, scores, with_toxicity
 
 
@@ -48,6 +49,13 @@ def test_near_duplicates_equal_brute_force(spark, documents):
     assert kept.columns == docs.columns and kept.count() == sum(r.first for r in found)
 
 
+def test_different_texts_have_different_shingles():
+    short = [f"{i} {i % 7}" for i in range(400_000)] + [f"{i} b c d e" for i in range(100_000)]
+    assert len({s.tobytes() for s in shingle_sets(short, exact_single=True)}) == len(short)
+    long = ["x" * 5000 + end for end in ("abc", "acb", "bca")]
+    assert len({s.tobytes() for s in shingle_sets(long)}) == 3
+
+
 def test_near_duplicates_of_an_empty_table(no_documents):
     assert jaccard_groups(no_documents).count() == 0
 
