@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.contamination import passage_digests
 from salescope.llm.cover_tree import near_vectors
+from salescope.llm.filter_audit import audit_filters, document_masks
 from salescope.llm.jaccard_join import jaccard_groups
 from salescope.llm.mixing import mix_sources
 from salescope.llm.packing import pack_documents
@@ -82,3 +84,13 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 24 shards whose counts differ by one at most, equal texts together."""
     shards = shard_documents(read_table(spark, root, "documents"))
     return shards.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes at every place in every order, for each language."""
+    return audit_filters(document_masks(read_table(spark, root, "documents"), read_table(spark, root, "labels")))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in benchmark items too, and in how many."""
+    return passage_digests(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
