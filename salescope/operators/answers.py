@@ -10,6 +10,8 @@ the size of its answer, not by the number of groups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ def answered(classified: DataFrame, operation: str, datasets_with_rows: DataFram
     return q.join(datasets_with_rows.select("dataset_id").distinct(), "dataset_id", "left_semi")
 
 
-def kpi_lookups(questions: DataFrame, totals: DataFrame) -> DataFrame:
-    long = ins.to_long(totals, ["dataset_id"]).select("dataset_id", "metric", "value")
+def kpi_lookups(questions: DataFrame, totals: DataFrame, metrics: Sequence[str] = AVAILABLE_METRICS) -> DataFrame:
+    long = ins.to_long(totals, ["dataset_id"], metrics).select("dataset_id", "metric", "value")
     joined = questions.join(long, ["dataset_id", "metric"], "left")
     ok = F.col("value").isNotNull()
     return joined.select(
@@ -35,9 +37,9 @@ def kpi_lookups(questions: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def ranked_groups(groups: DataFrame, limit: int = MAX_RANKING_LIMIT) -> DataFrame:
+def ranked_groups(groups: DataFrame, limit: int = MAX_RANKING_LIMIT, metrics: Sequence[str] = AVAILABLE_METRICS) -> DataFrame:
     """Top and bottom ``limit`` groups of every (dataset, dimension, metric)."""
-    long = ins.to_long(groups, ["dataset_id", "dimension", "group_value"], AVAILABLE_METRICS).filter(F.col("value").isNotNull())
+    long = ins.to_long(groups, ["dataset_id", "dimension", "group_value"], metrics).filter(F.col("value").isNotNull())
     key = Window.partitionBy("dataset_id", "dimension", "metric")
     desc = key.orderBy(F.col("value").desc(), F.col("group_value").asc_nulls_last())
     asc = key.orderBy(F.col("value").asc(), F.col("group_value").asc_nulls_last())
@@ -65,14 +67,14 @@ def trends(questions: DataFrame, trend_table: DataFrame) -> DataFrame:
     )
 
 
-def contributions(questions: DataFrame, groups: DataFrame) -> DataFrame:
+def contributions(questions: DataFrame, groups: DataFrame, metrics: Sequence[str] = AVAILABLE_METRICS) -> DataFrame:
     """Share of the named group (whole-phrase match), else of the leader.
 
     Group names are matched by joining the question's word n-grams (up to
     the longest group name, in words) with normalised group values: an
     equi-join instead of testing every group against every question.
     """
-    long = ins.to_long(groups, ["dataset_id", "dimension", "group_value"], AVAILABLE_METRICS).filter(F.col("value").isNotNull())
+    long = ins.to_long(groups, ["dataset_id", "dimension", "group_value"], metrics).filter(F.col("value").isNotNull())
     key = ["dataset_id", "dimension", "metric"]
     totals = long.groupBy(*key).agg(F.sum("value").alias("denominator"))
     leader_w = Window.partitionBy(*key).orderBy(F.col("value").desc(), F.col("group_value").asc_nulls_last())
@@ -125,17 +127,17 @@ def contributions(questions: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_points(groups: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
+def anomaly_points(groups: DataFrame, series: DataFrame, metrics: Sequence[str] = AVAILABLE_METRICS) -> tuple[DataFrame, DataFrame]:
     """MAD outliers of every group series and every monthly series."""
-    glong = ins.to_long(groups, ["dataset_id", "dimension", "group_value"], AVAILABLE_METRICS)
+    glong = ins.to_long(groups, ["dataset_id", "dimension", "group_value"], metrics)
     grouped = ins.mad_outliers(glong, ["dataset_id", "dimension", "metric"], "group_value", [F.col("group_value").asc_nulls_last()])
-    mlong = ins.to_long(series, ["dataset_id"], AVAILABLE_METRICS, extra=("period_start", "period"))
+    mlong = ins.to_long(series, ["dataset_id"], metrics, extra=("period_start", "period"))
     monthly = ins.mad_outliers(mlong, ["dataset_id", "metric"], "period", [F.col("period_start").asc()])
     return grouped, monthly
 
 
-def anomalies(questions: DataFrame, groups: DataFrame, series: DataFrame) -> DataFrame:
-    grouped, monthly = anomaly_points(groups, series)
+def anomalies(questions: DataFrame, groups: DataFrame, series: DataFrame, metrics: Sequence[str] = AVAILABLE_METRICS) -> DataFrame:
+    grouped, monthly = anomaly_points(groups, series, metrics)
     with_dim = questions.filter(F.col("dimension").isNotNull()).join(grouped, ["dataset_id", "dimension", "metric"]).select(
         "question_id", F.col("group_value").alias("label"), "value", "robust_z"
     )

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from salescope.functions.text import has_word
 from salescope.operators import insights as ins
 
-METRICS = ("revenue", "cost", "profit", "units", "margin")
+METRICS = ("revenue", "cost", "profit", "units", "orders", "margin")
 
 
 def _moves(totals: DataFrame, changes: DataFrame, relation: DataFrame) -> DataFrame:
     """One row per dataset: totals and latest changes by metric, and the relation."""
-    total = ins.to_long(totals, ["dataset_id"]).where("value is not null").groupBy("dataset_id").agg(
+    total = ins.to_long(totals, ["dataset_id"], [m for m in METRICS if m in totals.columns]).where("value is not null").groupBy("dataset_id").agg(
         F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("totals")
     )
     change = F.struct("current_value", "previous_value", "percentage_change", "current_period")

@@ -60,6 +60,10 @@ FORECAST_WORDS = ["will", "forecast", "predict", "double", "next year", "next qu
 AVAILABLE_METRICS = ["revenue", "cost", "profit", "units", "margin"]
 
 
+def strings(values: list[str]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
 def guard(text: Column, norm: Column) -> Column:
     return (
         F.when(is_blank(text), F.lit("empty_question"))
@@ -78,28 +82,21 @@ def dimension_matches(norm: Column) -> Column:
     return F.array_compact(F.array(*[F.when(has_phrase(norm, cues), F.lit(d)) for d, cues in DIMENSION_CUES.items()]))
 
 
-def dimension(norm: Column) -> tuple[Column, Column]:
-    """(single dimension or null, ambiguous list) for normalised text."""
-    found = dimension_matches(norm)
-    single = F.when(F.size(found) == 1, F.try_element_at(found, F.lit(1)))
-    area = F.array(*[F.lit(d) for d in AREA_DIMENSIONS])
-    ambiguous = (
-        F.when(F.size(found) > 1, found)
-        .when((F.size(found) == 0) & has_phrase(norm, ["area"]), area)
-        .otherwise(F.array().cast("array<string>"))
-    )
-    return single, ambiguous
+def dimension(norm: Column, own: Column) -> tuple[Column, Column]:
+    """(single dimension or null, ambiguous list) among a dataset's ``own`` dimensions."""
+    found = F.array_intersect(dimension_matches(norm), own)
+    found = F.when((F.size(found) == 0) & has_phrase(norm, ["area"]), F.array_intersect(strings(AREA_DIMENSIONS), own)).otherwise(found)
+    return F.when(F.size(found) == 1, F.try_element_at(found, F.lit(1))), F.when(F.size(found) > 1, found).otherwise(strings([]))
 
 
-def operation(norm: Column, metric_list: Column, single_dimension: Column) -> Column:
+def operation(norm: Column, metric_list: Column, single_dimension: Column, available: Column) -> Column:
     expr = None
     for op, cues in OPERATION_RULES:
         cond = has_phrase(norm, cues)
         expr = F.when(cond, F.lit(op)) if expr is None else expr.when(cond, F.lit(op))
-    available = F.filter(metric_list, lambda m: m.isin(AVAILABLE_METRICS))
     return (
         expr.when(single_dimension.isNotNull() & has_phrase(norm, RANKING_CUES), F.lit("ranking"))
-        .when(F.size(available) >= 2, F.lit("comparison"))
+        .when(F.size(F.array_intersect(metric_list, available)) >= 2, F.lit("comparison"))
         .when(has_phrase(norm, SUMMARY_CUES), F.lit("summary"))
         .when(has_phrase(norm, KPI_CUES), F.lit("kpi_lookup"))
     )
@@ -138,13 +135,21 @@ def distinct_questions(questions: DataFrame) -> DataFrame:
     return questions.dropDuplicates(["question_id"])
 
 
-def question_features(questions: DataFrame) -> DataFrame:
-    """Every per-question signal in one projection."""
+def question_features(questions: DataFrame, schemas: DataFrame | None = None) -> DataFrame:
+    """Every per-question signal in one projection.
+
+    ``schemas`` says which metrics are ``available`` and which ``dimensions`` there are
+    in each dataset; questions about other datasets drop out. Without it all
+    questions are about datasets with the columns of the sales table.
+    """
     text = F.col("text")
-    norm = normalize(text)
-    base = questions.select("question_id", "dataset_id", "text", norm.alias("normalized_text"))
+    base = questions.select("question_id", "dataset_id", "text", normalize(text).alias("normalized_text"))
+    if schemas is None:
+        base = base.withColumns({"available": strings(AVAILABLE_METRICS), "dimensions": strings(list(DIMENSION_CUES))})
+    else:
+        base = base.join(schemas.select("dataset_id", "available", "dimensions"), "dataset_id")
     n = F.col("normalized_text")
-    single, ambiguous = dimension(n)
+    single, ambiguous = dimension(n, F.col("dimensions"))
     with_dims = base.select(
         "*",
         guard(text, n).alias("guard"),
@@ -156,21 +161,24 @@ def question_features(questions: DataFrame) -> DataFrame:
         language(text).alias("language"),
         forecast(text).alias("forecast"),
     )
-    return with_dims.withColumn("operation", operation(n, F.col("metrics"), F.col("dimension")))
+    return with_dims.withColumn("operation", operation(n, F.col("metrics"), F.col("dimension"), F.col("available")))
 
 
 def classify(features: DataFrame) -> DataFrame:
     """Status and typed intent of each question; intent only when answered."""
     op = F.col("operation")
-    available = F.filter("metrics", lambda m: m.isin(AVAILABLE_METRICS))
+    available = F.array_intersect("metrics", "available")
     first = F.try_element_at(available, F.lit(1))
-    metric = F.coalesce(first, F.when(op == "diagnostic", F.lit("profit")).when(op == "anomaly", F.lit("revenue")))
+    default = F.when(op == "diagnostic", F.lit("profit")).when(op == "anomaly", F.lit("revenue"))
+    metric = F.coalesce(first, F.when(F.array_contains("available", default), default))
+    only_one = F.when((op == "contribution") & (F.size("dimensions") == 1), F.try_element_at("dimensions", F.lit(1)))
+    dimension = F.coalesce("dimension", only_one)
     secondary = F.try_element_at(F.filter(available, lambda m: m != F.coalesce(metric, F.lit(""))), F.lit(1))
     status = (
         F.when(F.col("guard").isNotNull(), F.lit("unsupported"))
         .when(F.col("normalized_text").isin(CLARIFY_TEXTS) | (F.size("ambiguous") > 0), F.lit("needs_clarification"))
         .when(op.isNull(), F.lit("interpretation_unavailable"))
-        .when(op.isin("ranking", "contribution") & F.col("dimension").isNull(), F.lit("needs_clarification"))
+        .when(op.isin("ranking", "contribution") & dimension.isNull(), F.lit("needs_clarification"))
         .when((F.size("metrics") > 0) & first.isNull(), F.lit("insufficient_data"))
         .when(metric.isNull() & (op != "summary"), F.lit("needs_clarification"))
         .otherwise(F.lit("answered"))
@@ -189,7 +197,7 @@ def classify(features: DataFrame) -> DataFrame:
         only(op).alias("operation"),
         only(metric).alias("metric"),
         only(secondary).alias("secondary_metric"),
-        only(F.col("dimension")).alias("dimension"),
+        only(dimension).alias("dimension"),
         only(F.col("sort_direction")).alias("sort_direction"),
         only(F.col("row_limit")).alias("row_limit"),
         "normalized_text",
@@ -201,5 +209,5 @@ def classify(features: DataFrame) -> DataFrame:
 CLASSIFY_COLUMNS = ("question_id", "status", "code", "operation", "metric", "secondary_metric", "dimension", "sort_direction", "row_limit")
 
 
-def classify_questions(questions: DataFrame) -> DataFrame:
-    return classify(question_features(distinct_questions(questions)))
+def classify_questions(questions: DataFrame, schemas: DataFrame | None = None) -> DataFrame:
+    return classify(question_features(distinct_questions(questions), schemas))

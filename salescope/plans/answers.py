@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescope.operators import answers as ans
 from salescope.operators import changes as ch
+from salescope.operators import facts
 from salescope.operators import insights as ins
 from salescope.operators import questions as q
 from salescope.operators import sales as ops
@@ -62,66 +62,14 @@ def answer_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     return ch.diagnostics(ans.answered(classified, "diagnostic", rows), *_moves(rows))
 
 
-def _fact(label, metric, value, dimension=None, dimension_value=None, percentage=None, period=None):
-    def s(c):
-        return (c if c is not None else F.lit(None)).cast("string")
-
-    def d(c):
-        return (c if c is not None else F.lit(None)).cast("double")
-
-    return F.struct(
-        s(label).alias("label"), s(metric).alias("metric"), d(value).alias("value"), s(dimension).alias("dimension"),
-        s(dimension_value).alias("dimension_value"), d(percentage).alias("percentage"), s(period).alias("period"),
-    )
-
-
 def answer_questions(spark: SparkSession, root: str) -> DataFrame:
-    """One result document per question: status, intent, facts and limitations.
+    """One result document per question: status, intent, facts, their evidence and limitations.
 
-    Facts come from the per-operation answer tables; questions that are not
-    answered keep their classification status and code. The documents are
-    written as JSON below the session's checkpoint folder and read back.
+    The documents are written as JSON below the session's checkpoint folder and read back.
     """
     rows, classified = _inputs(spark, root)
-    totals = ops.kpi_totals(rows)
-    groups = ops.grouped_kpis(rows)
-    series = ops.monthly_series(rows)
-    facts = []
-    kpi = ans.kpi_lookups(ans.answered(classified, "kpi_lookup", rows), totals)
-    facts.append(kpi.select("question_id", F.lit(1).alias("pos"), _fact(F.col("metric"), F.col("metric"), F.col("value")).alias("fact")).filter(F.col("fact.value").isNotNull()))
-    rk = ans.rankings(ans.answered(classified, "ranking", rows), ans.ranked_groups(groups))
-    facts.append(rk.select("question_id", F.col("rank").alias("pos"), _fact(F.col("group_value"), F.col("metric"), F.col("value"), F.col("dimension"), F.col("group_value")).alias("fact")))
-    tr = ans.trends(ans.answered(classified, "trend", rows), ins.trend_classification(series))
-    facts.append(tr.filter(F.col("status") == "answered").select("question_id", F.lit(1).alias("pos"), _fact(F.col("classification"), F.col("metric"), None).alias("fact")))
-    asked = classified.select("question_id", F.col("metric").alias("_metric"), F.col("dimension").alias("_dimension"))
-    ct = ans.contributions(ans.answered(classified, "contribution", rows), groups)
-    facts.append(ct.filter(F.col("status") == "answered").join(asked, "question_id").select("question_id", F.lit(1).alias("pos"), _fact(F.col("group_value"), F.col("_metric"), F.col("value"), F.col("_dimension"), F.col("group_value"), F.col("share")).alias("fact")))
-    an = ans.anomalies(ans.answered(classified, "anomaly", rows), groups, series)
-    facts.append(an.join(asked, "question_id").select("question_id", F.lit(1).alias("pos"), _fact(F.col("label"), F.col("_metric"), F.col("value"), F.col("_dimension"), None, None, F.col("label")).alias("fact")))
-    moves = _moves(rows)
-    for operation, answer in (("comparison", ch.comparisons), ("diagnostic", ch.diagnostics)):
-        found = answer(ans.answered(classified, operation, rows), *moves).filter(F.col("status") == "answered")
-        facts.append(found.select("question_id", F.col("position").alias("pos"), _fact(
-            F.coalesce("relation", "metric"), F.col("metric"), F.col("value"), percentage=F.col("percentage"), period=F.col("period")
-        ).alias("fact")))
-    long = ins.to_long(totals, ["dataset_id"]).select(
-        F.col("dataset_id").alias("_ds"), F.col("metric").alias("_m"), F.col("value").alias("_v"), F.col("ordinal").alias("_o")
-    )
-    summ = ans.answered(classified, "summary", rows).join(long, F.col("dataset_id") == F.col("_ds")).filter(F.col("_v").isNotNull())
-    facts.append(summ.select("question_id", F.col("_o").alias("pos"), _fact(F.col("_m"), F.col("_m"), F.col("_v")).alias("fact")))
-    all_facts = facts[0]
-    for f in facts[1:]:
-        all_facts = all_facts.unionByName(f)
-    grouped = all_facts.groupBy("question_id").agg(F.sort_array(F.collect_list(F.struct("pos", "fact"))).alias("_f"))
-    docs = classified.join(grouped, "question_id", "left").select(
-        "question_id", "dataset_id", "operation", "metric", "dimension",
-        F.when((F.col("status") == "answered") & F.col("_f").isNull(), F.lit("insufficient_data")).otherwise(F.col("status")).alias("status"),
-        F.when((F.col("status") == "answered") & F.col("_f").isNull() & (F.col("operation") == "anomaly"), F.lit("no_anomaly_signal"))
-        .when((F.col("status") == "answered") & F.col("_f").isNull(), F.lit("insufficient_evidence"))
-        .otherwise(F.col("code")).alias("code"),
-        F.coalesce(F.transform("_f", lambda x: x["fact"]), F.array().cast("array<struct<label:string,metric:string,value:double,dimension:string,dimension_value:string,percentage:double,period:string>>")).alias("facts"),
-        F.when(F.col("operation") == "diagnostic", F.array(F.lit("external_cause_unknown"))).otherwise(F.array().cast("array<string>")).alias("limitations"),
-    )
+    aggregates = (cut_lineage(part(rows)) for part in (ops.kpi_totals, ops.grouped_kpis, ops.monthly_series))
+    docs = facts.answer_documents(classified, facts.question_facts(classified, *aggregates, q.AVAILABLE_METRICS))
     path = work_dir(spark, "answer_questions")
-    docs.write.mode("overwrite").json(path)
+    docs.write.json(path)
     return spark.read.schema(docs.schema).json(path)
