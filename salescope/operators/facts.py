@@ -22,6 +22,10 @@ FACT_COLUMNS = {
 }
 
 
+#: Metrics whose latest changes are set against each other.
+RELATED = ("revenue", "cost", "profit")
+
+
 def _facts(found: DataFrame, position: Column, **parts: Column) -> DataFrame:
     """Rows in the layout of facts; parts that aren't given are null."""
     return found.select("question_id", position.cast("int").alias("position"), *(
@@ -55,7 +59,15 @@ def question_facts(questions: DataFrame, totals: DataFrame, groups: DataFrame, s
     changes = (answer(asked(operation), *moves).where("status = 'answered'") for operation, answer in (
         ("comparison", ch.comparisons), ("diagnostic", ch.diagnostics)
     ))
+    margins = asked("profitability").join(totals.select("dataset_id", "margin"), "dataset_id").where("margin is not null")
+    relation = ins.to_long(moves[2].withColumnsRenamed({f"{m}_change": m for m in RELATED}), ["dataset_id"], RELATED, extra=["period"])
+    related = asked("profitability").select("question_id", "dataset_id").join(relation, "dataset_id")
+    # The margin comes first, if there is one.
+    at = F.col("ordinal") + F.col("margin").isNotNull().cast("int")
+    related = related.join(totals.select("dataset_id", "margin"), "dataset_id", "left").withColumn("place", at)
     return reduce(DataFrame.unionByName, [
+        _facts(margins, one, metric=F.lit("margin"), value=col("margin")),
+        _facts(related, col("place"), metric=col("metric"), label=col("period"), percentage=col("value"), period=col("period")),
         _facts(lookups, one, metric=col("metric"), value=col("value")),
         _facts(ranked, col("rank"), metric=col("metric"), label=col("group_value"), value=col("value"),
                dimension=col("dimension"), dimension_value=col("group_value")),

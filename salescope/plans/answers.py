@@ -10,6 +10,7 @@ from salescope.operators import facts
 from salescope.operators import insights as ins
 from salescope.operators import questions as q
 from salescope.operators import sales as ops
+from salescope.operators.model_intents import replied_intents
 from salescope.session import cut_lineage, work_dir
 from salescope.sources.tables import read_table, sales
 
@@ -73,3 +74,15 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "answer_questions")
     docs.write.json(path)
     return spark.read.schema(docs.schema).json(path)
+
+
+def model_intent_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Questions that the cue rules can't map, answered by the intent that a language model replied, if it passes every check."""
+    rows, classified = _inputs(spark, root)
+    unmapped = classified.where("status = 'interpretation_unavailable'").join(rows.select("dataset_id").distinct(), "dataset_id", "left_semi")
+    asked = cut_lineage(replied_intents(unmapped, read_table(spark, root, "model_replies")))
+    aggregates = (cut_lineage(part(rows)) for part in (ops.kpi_totals, ops.grouped_kpis, ops.monthly_series))
+    found = facts.fact_rows(asked, facts.question_facts(asked, *aggregates, q.AVAILABLE_METRICS))
+    return found.join(asked.select("question_id", "code"), "question_id").select(
+        "question_id", "position", "status", "code", "operation", "metric", "label", "value", "percentage"
+    )

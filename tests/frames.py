@@ -11,6 +11,7 @@ import pandas as pd
 
 TABLES = (
     "sales_records", "datasets", "upload_lines", "questions", "answers", "report_requests", "analysis_requests",
+    "lineitem", "orders", "part", "customer", "nation", "region",
 )
 
 
