@@ -147,7 +147,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vector: str = "embedd
     Columns: the key, ``n_links``, ``component_id`` (smallest key reachable by
     links, its own included) and ``kept`` (true for that smallest key). Vectors
     that are null or zero or hold null or non-finite parts link with nothing.
-    Vectors have one length; repeated rows count as copies of each other. Other
+    So do vectors of another length than most. Repeated rows count as copies of each other; keys may
+    repeat. Other
     columns are not read.
     """
     v = F.col(vector)
@@ -157,12 +158,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vector: str = "embedd
     )
     rows = vectors.select(F.col(key).cast("long").alias("_key"), F.when(usable, v.cast("array<double>")).alias("vector"))
     points = stored(
-        rows.where("vector is not null").groupBy("vector").agg(F.min("_key").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors"
+        rows.where("vector is not null").groupBy("vector").agg(F.min("_key").alias("least_key"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id()), "vectors",
     )
     pivots = pick_pivots(points)
     if len(pivots):
+        points = points.where(F.size("vector") == pivots.shape[1])
         pivots /= np.linalg.norm(pivots, axis=1)[:, None]
-    fields = "vector array<double>, id long, copies long, cell int, distance double"
+    fields = "vector array<double>, least_key long, copies long, id long, cell int, distance double"
     placed = stored(points.mapInArrow(_cells(pivots), fields), "cells")
     # One row for each pivot comes to the driver.
     cells = {r["cell"]: r for r in placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius")).collect()}
@@ -188,10 +191,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vector: str = "embedd
     links = stored(tasks.groupBy("one", "other").applyInArrow(_comparisons(cosine), "id long, links long, least long"), "vector-links")
     reached = components(links.select(F.col("id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "id")
     counts = links.groupBy("id").agg(F.sum("links").alias("_links"))
-    by_point = placed.select("vector", "id", "copies").join(counts, "id", "left").join(reached, "id", "left").select(
-        "vector", (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("_group")
+    by_point = placed.select("vector", "id", "least_key", "copies").join(counts, "id", "left").join(reached, "id", "left").select(
+        "vector", "least_key", (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
     )
-    result = rows.join(by_point, "vector", "left").withColumn("component_id", F.coalesce("_group", "_key"))
+    groups = by_point.groupBy("component").agg(F.min("least_key").alias("_group"))
+    result = rows.join(by_point.join(groups, "component"), "vector", "left").withColumn("component_id", F.coalesce("_group", "_key"))
     return result.select(
         F.col("_key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id",
         F.col("_key").eqNullSafe(F.col("component_id")).alias("kept"),

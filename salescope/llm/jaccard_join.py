@@ -26,6 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.llm.common import stored
 from salescope.llm.components import components
@@ -176,9 +177,10 @@ def jaccard_groups(
         F.col(key).cast("long").alias("_key"), F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_text"),
         *([F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if carry_rows else []),
     )
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
+    made = (("_set", T.LongType()), ("_choices", T.ArrayType(T.IntegerType())), ("_shingles", T.BinaryType()))
+    fields = T.StructType([f for f in rows.schema if f.name != "_text"] + [T.StructField(*m) for m in made])
     # Above one half, a text with a single shingle is linked to none with more.
-    sets = stored(rows.mapInArrow(_sets(runs * DEPTH, similarity > 0.5), f"{fields}, _set long, _choices array<int>, _shingles binary"), "shingles")
+    sets = stored(rows.mapInArrow(_sets(runs * DEPTH, similarity > 0.5), fields), "shingles")
     nodes = stored(
         sets.where("_set is not null").groupBy("_set").agg(
             F.min(F.struct("_row", "_choices")).alias("_one"), F.min("_key").alias("_least_key"), F.count(F.lit(1)).alias("copies")

@@ -14,6 +14,7 @@ integers.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,11 +42,14 @@ def quantised(vectors: DataFrame, scale: int = 64, vector: str = "embedding", ke
 
 
 def pick_pivots(vectors: DataFrame) -> np.ndarray:
-    """Vectors that lie far from each other, from a bounded sample; any choice gives right results."""
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).collect()
+    """Vectors that lie far from each other, from a bounded sample; any choice gives right results.
+
+    They have the sample's commonest length (the greater of equally common ones).
+    """
+    rows = vectors.where(F.size("vector") > 0).orderBy(F.xxhash64("id"), "id", "vector").limit(PIVOT_SAMPLE).collect()
     if not rows:
         return np.zeros((0, 0))
-    width = len(rows[0]["vector"])
+    _, width = max((n, length) for length, n in Counter(len(r["vector"]) for r in rows).items())
     sample = np.array([r["vector"] for r in rows if len(r["vector"]) == width], float)
     chosen, far = [0], np.full(len(sample), np.inf)
     while len(chosen) < min(PIVOTS, len(sample)):
@@ -138,9 +142,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     """The ``k`` highest inner products of each query with all ``vectors`` but those with its own id.
 
     Both tables have ``id`` and ``vector``, an array of whole numbers below
-    2**20 of one length. Gives (``query_id``, ``rank``, ``vec_id``, ``score``)
+    2**20. Gives (``query_id``, ``rank``, ``vec_id``, ``score``)
     with ties to smaller ids, all partners if there are fewer than ``k``, and no
-    rows for empty tables. Repeated rows are searched once. Queries go, in blocks,
+    rows for empty tables. Repeated rows are searched once; different vectors under
+    one id are all found, but of several queries under one id only the least vector asks.
+    Empty vectors and those of another length than most take no part. Queries go, in blocks,
     to every part of the index; only their best scores from each part are
     shuffled.
     """
@@ -149,9 +155,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     if not len(pivots):
         return empty
     fields = "id long, vector array<long>, pivot int, distance double"
-    keyed = vectors.dropDuplicates(["id"]).mapInArrow(_keyed(pivots), fields)
-    index = numbered(keyed, [F.col("pivot"), F.col("distance"), F.col("id")], "pivot-index", "_at")
-    asked = stored(queries.dropDuplicates(["id"]).mapInArrow(_keyed(pivots), fields), "pivot-queries")
+    alike = F.size("vector") == pivots.shape[1]
+    keyed = vectors.where(alike).distinct().mapInArrow(_keyed(pivots), fields)
+    index = numbered(keyed, [F.col("pivot"), F.col("distance"), F.col("id"), F.col("vector")], "pivot-index", "_at")
+    single = queries.where(alike).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = stored(single.mapInArrow(_keyed(pivots), fields), "pivot-queries")
     in_part = ANNULUS * TASK_ANNULI
     parts, blocks = max(1, -(-index.count() // in_part)), max(1, -(-asked.count() // QUERY_BLOCK))
     placed = index.withColumns({"part": F.floor(F.col("_at") / in_part).cast("int"), "is_query": F.lit(False)}).drop("_at")

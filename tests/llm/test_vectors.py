@@ -61,6 +61,17 @@ def test_near_vectors_equal_brute_force(spark, vectors, monkeypatch):
     assert cover_tree.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_vectors_with_one_id_and_of_other_lengths(spark):
+    rows = [(20, [1.0, 0.0], 0, "x"), (1, [0.5, 0.0], 0, "x"), (1, [1.0, 0.1], 0, "x"), (1, [1.0, 0.1], 0, "x"), (2, [0.25, 0.0], 0, "x"),
+            (40, [], 0, "x"), (3, [9.0], 0, "x"), (60, [1.0, 0.0, 5.0], 0, "x")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    whole = pivot_search.quantised(table)
+    found = pivot_search.top_inner_products(whole, whole.where("id % 20 = 0")).orderBy("rank").collect()
+    assert list(map(tuple, found)) == [(20, 1, 1, 4096), (20, 2, 1, 2048), (20, 3, 2, 1024)]
+    near = {(r.vec_id, r.n_links, r.component_id) for r in cover_tree.near_vectors(table).collect()}
+    assert near == {(20, 4, 1), (1, 4, 1), (2, 4, 1), (40, 0, 40), (3, 0, 3), (60, 0, 60)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
