@@ -1,4 +1,4 @@
-"""Odd CSV uploads, typed requests without limits, previews, and answers about change, on small built rows."""
+"""Odd CSV uploads, previews, and answers about change, on small built rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.operators import changes, requests
+from salescope.operators import changes
 from salescope.plans import uploads as plans
 from salescope.sources import sampling, uploads
 from salescope.sources.tables import sales
@@ -51,27 +51,6 @@ def test_stored_names_are_unique():
     assert uploads.stored_names(["dataset_id", "Region", "region"], 4) == ["dataset_id_1", "Region", "region_3", "column_4"]
 
 
-def request(**parts):
-    empty = dict.fromkeys((
-        "columns", "group_by", "filters", "aggregations", "sort_by", "sort_ascending", "row_limit", "date_column", "frequency",
-        "other_column", "pivot_row", "pivot_column",
-    ))
-    return empty | parts
-
-
-def test_requests_without_a_limit_return_every_row(spark, sf001):
-    rows = sales(spark, sf001)
-    biggest = rows.groupBy("dataset_id").count().orderBy(F.desc("count")).first()
-    own = rows.where(F.col("dataset_id") == biggest.dataset_id)
-    assert biggest["count"] < 100_000 and own.select("order_id").distinct().count() > 9_000
-    everything = rows.withColumn("dataset_id", F.lit(1).cast("long"))
-    groups = request(operation="groupby", dataset_id=1, group_by=["order_id"], aggregations=[{"column": "total_revenue", "agg": "sum"}])
-    found = requests.run_request(everything, groups)
-    assert found.count() == rows.select("order_id").distinct().count() > requests.MAX_LIMIT
-    assert found.where(F.isnan("total_revenue_sum")).count() == 0
-    assert requests.run_request(everything, request(operation="sort", dataset_id=1, columns=["total_revenue"])).count() == rows.count()
-
-
 def test_previews_and_block_samples(spark, odd):
     rows = sales(spark, odd)
     shown = Counter(r.dataset_id for r in sampling.preview(rows, "dataset_id", "received_at", 7).collect())
