@@ -2,10 +2,9 @@
 
 Every source gets its share of the corpus by weight, up to a number of repeats
 of its own text. Within a source each document is expected to appear equally
-often; the prefix sum of these expectations plus one offset crosses an integer
-each time a document is emitted. Documents are passed in falling order of size,
-so that long ones are spread evenly, and each source uses the offset of a few
-that brings its words nearest to the target.
+often; the prefix sum of these expectations plus one random offset for each source
+crosses an integer each time a document is emitted. Documents are passed in falling
+order of size, so that long ones are spread evenly.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, offsets: int = 32,
+    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 7,
     text: str = "text", source: str = "source", key: str = "doc_id", carry_rows: bool = False,
 ) -> DataFrame:
     """How often each document enters the mix, with its source's size and target in words.
@@ -68,23 +67,11 @@ def mix_sources(
     ).select(F.col("source").alias("_source"), "source_size", "target", "_first")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     index = F.col("_at") - F.col("_first")
-
-    def copies(offset: Column) -> Column:
-        crossed = F.floor(expected * (index + 1) + offset) - F.floor(expected * index + offset)
-        return F.least(crossed, F.lit(max_repeats)).cast("long")
-
-    with_targets = placed.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-    tried = [(k + 0.5) / offsets for k in range(offsets)]
-    misses = with_targets.groupBy("_source", "target").agg(*[
-        F.sum(copies(F.lit(o)) * F.col("size")).alias(f"_{k}") for k, o in enumerate(tried)
-    ])
-    nearest = F.array_min(F.array(*[
-        F.struct(F.abs(F.col(f"_{k}") - F.col("target")).alias("miss"), F.lit(o).alias("offset")) for k, o in enumerate(tried)
-    ]))
-    chosen = misses.select(F.col("_source").alias("_of"), nearest["offset"].alias("_offset"))
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)  # one for each source, the same in every run
+    crossed = F.floor(expected * (index + 1) + offset) - F.floor(expected * index + offset)
     return (
-        with_targets.join(chosen, F.col("source").eqNullSafe(F.col("_of")))
-        .withColumn("copies", copies(F.col("_offset")))
+        placed.join(targets, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("copies", F.least(crossed, F.lit(max_repeats)).cast("long"))
         .select(
             F.col("_key").alias(key), "source", "size", "source_size", "target", "copies",
             (F.col("copies") * F.col("size")).alias("taken"), *(["row"] if carry_rows else []),

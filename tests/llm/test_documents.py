@@ -172,3 +172,19 @@ def test_chats_survive_control_strings(spark):
     formatted = format_chats(table.where("conv_id = 1")).selectExpr("array_join(segments.text, '') as t").first().t
     assert formatted.count("<|im_start|>") == formatted.count("<|im_end|>") == 2
     assert format_chats(table.where("false")).count() == 0
+
+
+def test_copies_are_the_integers_that_expectations_cross(spark):
+    rng = random.Random(4)
+    rows = [(i, "w " * rng.randrange(1, 60), f"s{rng.randrange(3)}") for i in range(400)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in ("s0", "s1", "s2"):
+        own = sorted((r for r in found if r.source == source), key=lambda r: -r.size)
+        expected = own[0].target / own[0].source_size
+        crossed = 0
+        for i, r in enumerate(own, 1):
+            crossed += r.copies
+            # Documents of one size can swap places, so the sum is fixed wherever the size changes.
+            assert i == len(own) or own[i].size == r.size or abs(crossed - i * expected) < 1
+            assert r.copies in (int(expected), int(expected) + 1)
+        assert abs(crossed - len(own) * expected) < 1
