@@ -25,6 +25,9 @@ from salescope.functions.columns import (
 )
 from salescope.operators.filters import categorical_filter, date_range_filter
 
+#: What ``kpi_sums`` gives.
+SUMMED = ("revenue", "cost", "profit", "units")
+
 
 def canonical_sales(sales: DataFrame) -> DataFrame:
     """The canonical analysis frame: parsed dates, finite metrics, raw dimensions.
@@ -76,26 +79,18 @@ def filtered_kpis(
 def grouped_kpis(sales: DataFrame, dimensions: Iterable[str] = DIMENSIONS, keys=("dataset_id",)) -> DataFrame:
     """KPIs per key, dimension and raw dimension value, all dimensions in one pass.
 
-    The rows are aggregated once with ``GROUPING SETS``-style expansion: each
-    input row is projected once per dimension (``explode`` of a small fixed
-    array), then a single aggregation runs over (key, dimension, value).
-    Null values are their own group.
+    Rows are first summed by all dimensions together; only these sums are then
+    spread over the single dimensions and summed again. Null values are their own group.
     """
     dims = list(dimensions)
     pairs = F.explode(
         F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("group_value")) for d in dims])
     )
-    long = sales.select(
-        *keys,
-        pairs.alias("_d"),
-        "total_revenue",
-        "total_cost",
-        "total_profit",
-        "units_sold",
-    ).select(*keys, "_d.dimension", "_d.group_value", "total_revenue", "total_cost", "total_profit", "units_sold")
+    finest = sales.groupBy(*dict.fromkeys([*keys, *dims])).agg(*kpi_sums())
+    long = finest.select(*keys, pairs.alias("_d"), *SUMMED).select(*keys, "_d.dimension", "_d.group_value", *SUMMED)
     return (
         long.groupBy(*keys, "dimension", "group_value")
-        .agg(*kpi_sums())
+        .agg(*[F.sum(m).alias(m) for m in SUMMED])
         .select(*keys, "dimension", "group_value", *kpi_columns())
     )
 
@@ -109,11 +104,15 @@ def dated_sales(sales: DataFrame, granularity: str | Column = "monthly") -> Data
 
 
 def sales_time_series(sales: DataFrame, granularity: str = "monthly", keys=("dataset_id",)) -> DataFrame:
-    """KPI series per key and period of the order date (only periods with rows)."""
+    """KPI series per key and period of the order date (only periods with rows).
+
+    Rows are first summed by the text of their date, so each text is parsed once for a key.
+    """
+    by_text = sales.groupBy(*dict.fromkeys([*keys, "order_date"])).agg(*kpi_sums())
     return (
-        dated_sales(sales, granularity)
+        dated_sales(by_text, granularity)
         .groupBy(*keys, "period_start")
-        .agg(*kpi_sums())
+        .agg(*[F.sum(m).alias(m) for m in SUMMED])
         .select(
             *keys,
             "period_start",
