@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import KPI_METRICS, finite, iso_date, month_label
+from salescope.functions.columns import KPI_METRICS, iso_date, month_label
 
 TREND_MIN_POINTS = 4
 TREND_STRONG_POINTS = 6
@@ -282,7 +282,3 @@ def limitations(dates: DataFrame, series: DataFrame, totals: DataFrame, currenci
 def insight_id(*parts: Column) -> Column:
     """Stable identifier: SHA-256 over the insight's defining fields."""
     return F.substring(F.sha2(F.concat_ws(":", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts]), 256), 1, 32)
-
-
-def finite_value(c: Column) -> Column:
-    return finite(c)

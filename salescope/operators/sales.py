@@ -19,7 +19,6 @@ from salescope.functions.columns import (
     iso_date,
     kpi_columns,
     kpi_sums,
-    month_label,
     period_label,
     period_start,
 )
@@ -150,7 +149,3 @@ def period_values(sales: DataFrame, granularity: str, value: Column, name: str =
         .agg(value.alias(name))
         .withColumn("period", period_label("period_start", granularity))
     )
-
-
-def month_labels(df: DataFrame, start: str = "period_start") -> DataFrame:
-    return df.withColumn("period", month_label(start))

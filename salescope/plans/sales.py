@@ -7,9 +7,7 @@ would pass, and the operator that does the work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salescope.functions.columns import finite
 from salescope.operators import aggregates as agg
 from salescope.operators import filters as flt
 from salescope.operators import quality as qual
@@ -169,11 +167,6 @@ def approx_median_by_country(spark: SparkSession, root: str) -> DataFrame:
     return qual.approx_quantiles(sales(spark, root), "country", "total_revenue", [0.5], ["approx_median"])
 
 
-def revenue_finite(spark: SparkSession, root: str) -> DataFrame:
-    """Finite revenue values per dataset (used by examples and tests)."""
-    return sales(spark, root).select("dataset_id", finite("total_revenue").alias("revenue")).filter(F.col("revenue").isNotNull())
-
-
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by
 # the tests as an independent check over the same tables.
 _FINITE = "CASE WHEN isfinite({c}) THEN {c} END"

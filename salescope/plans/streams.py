@@ -7,7 +7,6 @@ below the session's checkpoint root and returns the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescope.functions.columns import kpi_columns
 from salescope.session import work_dir
