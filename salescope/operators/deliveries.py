@@ -1,7 +1,7 @@
 """Comparing two deliveries of a table row by row.
 
-Both deliveries are first summed up in parts by a hash of the row: equal parts have equal
-sums. Only rows of parts that differ are then shuffled and counted.
+Both deliveries are first counted by a hash of the row, which is short. Only rows whose hash the
+deliveries don't hold equally often are then shuffled whole and counted.
 """
 
 from __future__ import annotations
@@ -9,29 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.session import stored_table
+from salescope.operators.partners import PLACES, with_possible_partner
 
-#: Parts of a delivery; a part is what is compared row by row if anything in it differs.
-PARTS = 1 << 16
 
-
-def differing_rows(earlier: DataFrame, later: DataFrame, parts: int = PARTS) -> DataFrame:
+def differing_rows(earlier: DataFrame, later: DataFrame, parts: int = PLACES) -> DataFrame:
     """Each distinct row that the deliveries don't hold equally often, with ``earlier_copies`` and ``later_copies``.
 
     Null equals null and NaN equals NaN; text has to match exactly. Both deliveries have the same columns.
+    Rows fall into ``parts`` by their hash; a part is compared row by row if anything in it differs.
     """
     columns = earlier.columns
-    row_hash = F.xxhash64(*columns)
     both = earlier.select("*", F.lit(1).alias("_earlier"), F.lit(0).alias("_later")).unionByName(
         later.select("*", F.lit(0).alias("_earlier"), F.lit(1).alias("_later"))
-    ).withColumn("_hash", row_hash).withColumn("_part", F.pmod("_hash", F.lit(parts)))
-    side = F.col("_later") - F.col("_earlier")
-    sums = both.groupBy("_part").agg(F.sum(side).alias("_more"), *(
-        # Two further hashes, summed exactly, so that differences in a part can't cancel each other.
-        F.sum(F.xxhash64("_hash", F.lit(seed)).cast("decimal(20,0)") * side).alias(f"_sum{seed}") for seed in (1, 2)
-    ))
-    differ = stored_table(sums.where("_more != 0 or _sum1 != 0 or _sum2 != 0").select("_part"), "differing_parts")
-    counted = both.join(differ, "_part", "left_semi").groupBy(*columns).agg(
+    ).withColumn("_hash", F.xxhash64(*columns))
+    differ = both.groupBy("_hash").agg(F.sum(F.col("_later") - F.col("_earlier")).alias("_more")).where("_more != 0")
+    counted = with_possible_partner(both, differ, ["_hash"], parts).groupBy(*columns).agg(
         F.sum("_earlier").alias("earlier_copies"), F.sum("_later").alias("later_copies")
     )
     return counted.where("earlier_copies != later_copies")

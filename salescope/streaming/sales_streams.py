@@ -80,8 +80,14 @@ def merge_into_current(updates: DataFrame, current: str, batch_id: int = 0) -> N
 
 
 def read_current(spark: SparkSession, current: str) -> DataFrame:
-    """One row per order: its latest version over all batches."""
-    return latest_per_order(read_written(spark, current, with_batch(SALES_SCHEMA)).select(*SALES_COLUMNS))
+    """One row per order: its latest version over all batches.
+
+    A batch holds each order once, so a single one is read as it is.
+    """
+    written = read_written(spark, current, with_batch(SALES_SCHEMA))
+    first, last = written.agg(F.min("batch"), F.max("batch")).first()
+    rows = written.select(*SALES_COLUMNS)
+    return rows if first == last else latest_per_order(rows)
 
 
 def compact_current(spark: SparkSession, current: str, compacted: str) -> None:
