@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from salescope.operators.partners import with_possible_partner
+from salescope.operators.reports import ASKED_PLACES
 from salescope.sources.tables import sales
 from salescope.streaming.sales_streams import merge_into_current, read_current
 
@@ -19,6 +20,11 @@ def test_only_few_rows_without_a_partner_pass(spark):
     assert with_possible_partner(rows, wanted, ["id"], 1).count() == 20_000
 
 
+def test_a_million_asked_sums_let_few_others_pass(spark):
+    asked, others = spark.range(1_000_000), spark.range(1_000_000, 1_200_000)
+    assert with_possible_partner(others, asked, ["id"], ASKED_PLACES).count() < 2_000
+
+
 def test_one_batch_of_current_orders_is_read_without_a_shuffle(spark, odd, scratch):
     rows = sales(spark, odd)
     merge_into_current(rows, f"{scratch}/current")
