sales_stream_ingest: write the first batch without comparing it

Symptom: The first batch, often a long history, was cached, read again from the cache and shuffled for a comparison with a table that is still empty.
Evidence: For 2.46 million rows, two scans of the cached batch and a shuffle for the join came before the write, which left each task with a small file for every dataset.
Fix: The first batch is only rid of its own repeats and then dealt by dataset, large datasets in several parts. Later batches are compared as before.
Effect: at 1 GB of input CPU 1256 -> 678 s, shuffle 4.75 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 1.97 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 14195 -> 3029 s, shuffle 28.53 -> 27.46 GB, spill 0.00 -> 0.00 GB, read 39.84 -> 11.91 GB, longest task 68 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1305 -> 675 s, shuffle 4.75 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 1.97 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -40,12 +40,17 @@ def ingest_sales(stream: DataFrame, bronze: str, checkpoint: str, available_now:
 
     However late a row comes, it is compared with the rows already written.
     Repeats share their arrival time, so only the datasets and arrival times
-    that a batch touches are read again.
+    that a batch touches are read again. The first batch, often a long history,
+    has nothing to be compared with; it is written in few files for each dataset.
     """
     schema = with_batch(SALES_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates().persist()
+        batch = batch.dropDuplicates()
+        if batch_id == 0:
+            write_batch(batch.hint("rebalance", "dataset_id"), bronze, batch_id, "dataset_id")
+            return
+        batch.persist()
         try:
             first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
             written = read_written(batch.sparkSession, bronze, schema).where(F.col("batch") < batch_id)

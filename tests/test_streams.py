@@ -51,6 +51,29 @@ def test_ingest_and_upsert_keep_late_rows(spark, sf0001, scratch):
     assert st.read_current(spark, f"{scratch}/compacted").exceptAll(current).count() == 0
 
 
+def test_first_batch_is_written_without_a_comparison(spark, sf0001, scratch, monkeypatch):
+    some = sales(spark, sf0001).select(*SALES_COLUMNS).limit(20)
+    odd = some.limit(1).withColumns({c: F.lit(None).cast(some.schema[c].dataType) for c in SALES_COLUMNS})
+    odd = odd.union(odd.withColumn("total_revenue", F.lit(float("nan"))))
+    root, plans = f"{scratch}/in", []
+    os.mkdir(root)
+
+    def write_batch(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args)
+
+    write = st.write_batch
+    monkeypatch.setattr(st, "write_batch", write_batch)
+    for i, rows in enumerate((some.limit(10).union(odd).union(odd), some.union(odd))):
+        rows.coalesce(1).write.parquet(f"{scratch}/part{i}")
+        os.rename(f"{scratch}/part{i}", f"{root}/sales_records_{i}.parquet")
+        run(st.ingest_sales(read_stream(spark, root, "sales_records"), f"{scratch}/bronze", f"{scratch}/a"))
+    assert "Join" not in plans[0] and "InMemory" not in plans[0] and "Join" in plans[1]
+    want = some.union(odd).distinct()
+    bronze = st.read_bronze(spark, f"{scratch}/bronze")
+    assert bronze.count() == want.count() and bronze.exceptAll(want).count() == 0
+
+
 def test_late_questions_are_classified_once(spark, sf0001, scratch):
     rows = spark.read.parquet(f"{sf0001}/questions.parquet")
     root = f"{scratch}/in"
