op6_cover_tree: choose the centres of balls by inner products

Symptom: Finding near-duplicate vectors took most of its CPU time in Python.
Evidence: In single tasks, about 80 % of the time went into building cover trees, which took the difference of all points of a ball with up to 256 centres.
Fix: The vectors have length 1, so an inner product gives the distance when centres are chosen. Each ball's radius is still measured exactly, so the same pairs are ruled out safely.
Effect: at 0.6 GB of input CPU 388 -> 332 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 17022 -> 6293 s, shuffle 41.22 -> 41.47 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 143 -> 151 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 315 -> 332 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -44,9 +44,9 @@ class Ball:
 
 
 def cover(x: np.ndarray, points: np.ndarray) -> Ball:
-    """The cover tree of some rows of ``x``."""
-    centre = x[points[0]]
-    distances = np.linalg.norm(x[points] - centre, axis=1)
+    """The cover tree of some rows of ``x``, which have length 1."""
+    own, centre = x[points], x[points[0]]
+    distances = np.linalg.norm(own - centre, axis=1)
     ball = Ball(points, centre, float(distances.max()))
     if len(points) <= LEAF or ball.radius < MARGIN:
         return ball
@@ -54,10 +54,12 @@ def cover(x: np.ndarray, points: np.ndarray) -> Ball:
     while least.max() > ball.radius / 2:
         if centres > LEAF:
             return ball
-        far = np.linalg.norm(x[points] - x[points[int(least.argmax())]], axis=1)
+        # Inner products are cheaper than differences, and exact enough to choose centres by.
+        far = np.sqrt(np.maximum(2 - 2 * (own @ own[int(least.argmax())]), 0))
         closer = far < least
         nearest[closer], least = centres, np.minimum(least, far)
         centres += 1
+    del own  # each part takes its own copy
     ball.parts = [cover(x, points[nearest == c]) for c in range(centres) if (nearest == c).any()]
     return ball
 

@@ -61,6 +61,26 @@ def test_near_vectors_equal_brute_force(spark, vectors, monkeypatch):
     assert cover_tree.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_balls_hold_their_points_and_are_measured_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    wide = rng.normal(size=(1000, 64))  # too far apart for few balls of half the radius
+    close = wide[:3].repeat(400, axis=0) + rng.normal(size=(1200, 64)) * 0.01
+    norm, measured = np.linalg.norm, []
+    for x, has_parts in ((wide, False), (close, True), (close[:1].repeat(600, axis=0), False)):
+        unit = x / norm(x, axis=1)[:, None]
+        measured.clear()
+        monkeypatch.setattr(np.linalg, "norm", lambda *args, **how: measured.append(1) or norm(*args, **how))
+        tree = cover_tree.cover(unit, np.arange(len(x)))
+        monkeypatch.setattr(np.linalg, "norm", norm)
+        balls = [tree]
+        for ball in balls:
+            assert norm(unit[ball.points] - ball.centre, axis=1).max() <= ball.radius
+            if ball.parts:
+                assert sorted(np.concatenate([part.points for part in ball.parts])) == sorted(ball.points)
+            balls += ball.parts
+        assert bool(tree.parts) == has_parts and len(measured) == len(balls)
+
+
 def test_vectors_with_one_id_and_of_other_lengths(spark):
     rows = [(20, [1.0, 0.0], 0, "x"), (1, [0.5, 0.0], 0, "x"), (1, [1.0, 0.1], 0, "x"), (1, [1.0, 0.1], 0, "x"), (2, [0.25, 0.0], 0, "x"),
             (40, [], 0, "x"), (3, [9.0], 0, "x"), (60, [1.0, 0.0, 5.0], 0, "x")]
