monthly_sales_cube: read the orders once for a batch

Symptom: Each batch read the table of order versions three times and its own rows twice, and shuffled the versions for five joins.
Evidence: For 2.46 million rows, 12.98 million were read; the joins found the groups a batch touches, then their orders, then the newest versions.
Fix: One window over the versions of each order finds the newest one and the groups the batch's orders are or were in. Amounts of the cube's newest groups are picked column by column, which needs no sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1044 -> 774 s, shuffle 8.95 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.01 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 6273 -> 3230 s, shuffle 55.51 -> 36.49 GB, spill 0.00 -> 0.00 GB, read 20.61 -> 12.19 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 638 -> 805 MB; with hot keys, at 1 GB of input CPU 1329 -> 824 s, shuffle 8.95 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.01 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -1,19 +1,20 @@
 """A summary of current sales by dataset, month and all dimensions, kept up to date batch by batch.
 
 The cube is stored as versions of its groups, and readers take the newest one.
-A batch only sums the groups again that its orders are in or were in before.
+A batch reads the versions of all orders once, and writes only the groups again
+that its orders are in or were in before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.columns import DIMENSIONS, iso_date, kpi_sums
 from salescope.sources.tables import SALES_SCHEMA, read_written
-from salescope.streaming.sales_streams import latest_per_order, merge_into_current, start, with_batch, write_batch
+from salescope.streaming.sales_streams import merge_into_current, start, with_batch, write_batch
 
 GROUP = ("dataset_id", "month", *DIMENSIONS)
 AMOUNTS = ("orders", "revenue", "cost", "profit", "units")
@@ -31,21 +32,24 @@ def update_cube(batch: DataFrame, current: str, cube: str, batch_id: int) -> Non
     left empty is written with 0 orders. The same batch again changes nothing.
     """
     merge_into_current(batch, current, batch_id)
-    # A struct is never null, so groups with null values join as well.
-    group = F.struct("dataset_id", F.trunc(iso_date("order_date"), "month").alias("month"), *DIMENSIONS)
-    versions = read_written(batch.sparkSession, current, with_batch(SALES_SCHEMA)).withColumn("group", group)
-    touched = versions.join(batch.select("order_id").distinct(), "order_id", "left_semi").select("group").distinct()
-    orders = versions.join(touched, "group", "left_semi").select("order_id").distinct()
-    now = latest_per_order(versions.join(orders, "order_id", "left_semi"))
-    sums = now.groupBy("group").agg(F.count(F.lit(1)).alias("orders"), *kpi_sums())
-    write_batch(touched.join(sums, "group", "left").select("group.*", *AMOUNTS).fillna(0, ["orders"]), cube, batch_id)
+    versions = read_written(batch.sparkSession, current, with_batch(SALES_SCHEMA)).where("order_id is not null")
+    versions = versions.withColumn("month", F.trunc(iso_date("order_date"), "month"))
+    # One pass finds the newest version of each order and the groups that the batch's orders are or were in.
+    newest_first = Window.partitionBy("order_id").orderBy(F.col("received_at").desc())
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = versions.withColumns({
+        "_now": F.row_number().over(newest_first) == 1, "_touched": F.max(F.col("batch") == batch_id).over(whole)
+    })
+    amounts = (F.when(F.col("_now"), F.col(c)) for c in ("total_revenue", "total_cost", "total_profit", "units_sold"))
+    sums = marked.groupBy(*GROUP).agg(F.count_if("_now").alias("orders"), *kpi_sums(*amounts), F.max("_touched").alias("_touched"))
+    write_batch(sums.where("_touched").select(*GROUP, *AMOUNTS), cube, batch_id)
 
 
 def read_cube(spark: SparkSession, cube: str) -> DataFrame:
     """The newest version of each group that has orders."""
     versions = read_written(spark, cube, with_batch(CUBE_SCHEMA))
-    newest = versions.groupBy(*GROUP).agg(F.max_by(F.struct(*AMOUNTS), "batch").alias("_now"))
-    return newest.select(*GROUP, "_now.*").where("orders > 0")
+    newest = versions.groupBy(*GROUP).agg(*(F.max_by(a, "batch").alias(a) for a in AMOUNTS))
+    return newest.where("orders > 0")
 
 
 def cube_stream(stream: DataFrame, current: str, cube: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

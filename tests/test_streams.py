@@ -99,3 +99,25 @@ def test_cube_drops_a_group_that_its_only_order_leaves(spark, sf0001, scratch):
     for i, batch in enumerate((first, moved)):
         cube.update_cube(batch, f"{scratch}/orders", f"{scratch}/cube", i)
     assert [(r.region, r.orders) for r in cube.read_cube(spark, f"{scratch}/cube").collect()] == [(None, 1)]
+
+
+def test_cube_reads_its_orders_once_for_a_batch(spark, sf0001, scratch, monkeypatch):
+    one = sales(spark, sf0001).limit(1).withColumns({"order_id": F.lit(1).cast("long"), "region": F.lit("a"), "total_revenue": F.lit(5.0)})
+    nobody = one.withColumn("order_id", F.lit(None).cast("long"))
+    first = one.union(one).union(one.withColumn("order_id", F.lit(2).cast("long"))).union(one.withColumns({"order_id": F.lit(3).cast("long"), "region": F.lit("b")}))
+    later = first.where("order_id < 3").withColumns({"total_revenue": F.lit(float("nan")), "received_at": F.expr("received_at + interval 1 day")})
+    plans = []
+
+    def write_batch(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args)
+
+    write = cube.write_batch
+    monkeypatch.setattr(cube, "write_batch", write_batch)
+    for i, batch in enumerate((first.union(nobody), later.union(nobody), first.limit(0))):
+        cube.update_cube(batch, f"{scratch}/orders", f"{scratch}/cube", i)
+    assert [plan.count("FileScan parquet") for plan in plans] == [1, 1, 1]
+    found = {(r.region, r.orders, r.revenue) for r in cube.read_cube(spark, f"{scratch}/cube").collect()}
+    assert found == {("a", 2, None), ("b", 1, 5.0)}  # rows without an order id belong to no order
+    written = spark.read.parquet(f"{scratch}/cube").select("region", "batch").collect()
+    assert sorted((r.region, r.batch) for r in written) == [("a", 0), ("a", 1), ("b", 0)]
